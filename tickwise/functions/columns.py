@@ -43,7 +43,8 @@ def uniform(*parts) -> Column:
     u = (v + 0.5) / 2^32 where v is the first 8 hex digits of md5(key) read as an
     unsigned integer.  Unlike ``rand(seed)`` it does not depend on partitioning.
     """
-    key = F.concat_ws("|", *[p if isinstance(p, Column) else F.lit(str(p)) for p in parts])
+    key = F.concat_ws("|", *[p.cast("string") if isinstance(p, Column) else F.lit(str(p))
+                             for p in parts])
     v = F.conv(F.substring(F.md5(key), 1, 8), 16, 10).cast("bigint")
     return (v + F.lit(0.5)) / F.lit(4294967296.0)
 
