@@ -8,21 +8,23 @@ machine-local temporary folder.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
-OUTPUT_CONF = "tickwise.output.dir"
+OUTPUT_CONF = "spark.tickwise.output.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "tickwise", shuffle_partitions: int = 8,
-                  extra: dict[str, str] | None = None) -> SparkSession:
+                  driver_memory: str = "8g", extra: dict[str, str] | None = None) -> SparkSession:
     """A session with the settings the library expects (UTC, AQE, Arrow, no UI)."""
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.driver.memory", driver_memory)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
@@ -42,8 +44,12 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder (``spark.checkpoint.dir``), also set as checkpoint dir."""
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
-        raise RuntimeError(
-            f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                f"{CHECKPOINT_CONF} is not set; point it at a folder every executor can reach")
+        # A local session runs on one machine, so its own scratch folder is shared.
+        root = tempfile.mkdtemp(prefix="tickwise-")
+        spark.conf.set(CHECKPOINT_CONF, root)
     sc = spark.sparkContext
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)

@@ -38,14 +38,21 @@ def read_table(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-           order: Sequence[str], partition_col: str) -> None:
-    """Merge ``batch`` into the table at ``path``; the largest ``order`` wins per key."""
+           order: Sequence[str], partition_col: str, touched: DataFrame | None = None) -> None:
+    """Merge ``batch`` into the table at ``path``; the largest ``order`` wins per key.
+
+    ``touched`` lists the partitions to rewrite when a key may already live in
+    a partition the batch does not name; by default the batch's partitions.
+    """
     shared_dir(spark)
     existing = read_table(spark, path)
     if existing is None:
         merged = latest_by_key(batch, keys, order)
     else:
-        touched = batch.select(partition_col).distinct()
+        parts = batch.select(partition_col)
+        if touched is not None:
+            parts = parts.unionByName(touched.select(partition_col))
+        touched = parts.distinct()
         old = existing.join(touched, partition_col, "left_semi").select(*batch.columns)
         merged = latest_by_key(old.unionByName(batch), keys, order)
     merged = merged.checkpoint(eager=True)

@@ -45,3 +45,11 @@ def watch_requests(spark: SparkSession, root: str) -> DataFrame:
 def wide_bars(spark: SparkSession, root: str) -> DataFrame:
     """Wide index bars; the column set grows with the indices, so it is not fixed."""
     return read(spark, root, "wide_bars")
+
+
+def stream_path(root: str, name: str) -> str:
+    """Path for a file stream over one stored table file.
+
+    File streams watch folders; a one-alternative glob names exactly the file.
+    """
+    return f"{root.rstrip('/')}/{{{name}.parquet}}"
