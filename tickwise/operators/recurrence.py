@@ -11,10 +11,12 @@ cross into Python, in Arrow batches.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Sequence
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
@@ -22,6 +24,10 @@ from tickwise.functions.columns import BY
 
 RECURSIVE_COLUMNS = ("ema_20", "macd_line", "macd_signal", "macd_hist", "rsi", "atr", "adx")
 
+# Grouped functions of this module run in Python workers; pickling the module
+# by value ships them without installing the package on every executor.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _ewm(x: np.ndarray, **kw) -> np.ndarray:
     return pd.Series(x, dtype="float64").ewm(adjust=False, **kw).mean().to_numpy()

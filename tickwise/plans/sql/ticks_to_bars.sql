@@ -11,7 +11,7 @@ WITH valid AS (
     SELECT * FROM (VALUES ('5m', 300), ('15m', 900), ('30m', 1800), ('1h', 3600), ('1d', 86400)) AS t(interval, secs)
 ), bucketed AS (
     SELECT t.*, i.interval,
-           make_timestamp(epoch_us(t.ts) - (epoch_us(t.ts) % (i.secs * 1000000))) AS bucket
+           make_timestamp(epoch_us(t.ts) - (epoch_us(t.ts) % (CAST(i.secs AS BIGINT) * 1000000))) AS bucket
     FROM trades t, intervals i
 )
 SELECT symbol, interval, bucket AS ts, arg_min(price, seq) AS open, max(price) AS high, min(price) AS low,
