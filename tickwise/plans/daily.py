@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickwise.operators import features as feat
 from tickwise.operators import indicators as ind
+from tickwise.functions.columns import whole_series
 from tickwise.operators import risk, signals, views
 from tickwise.session import use_utc
 from tickwise.sources import bars as clean
@@ -255,17 +256,19 @@ def trend_screen(enriched: DataFrame, min_bars: int = 50) -> DataFrame:
     """Last close, change, moving-average trend, volatility regime and VaR per series.
 
     ``enriched`` holds bars with sma_20, sma_50, returns, volatility_20, ``_i``, ``_n``.
+    The VaR is a percentile over each series' window, so the whole screen is
+    one pass over one partitioning.
     """
+    enriched = enriched.withColumn(
+        "var_95", 100 * F.percentile("returns", F.lit(0.05)).over(whole_series(("symbol",))))
     last = risk.last_bar(risk.add_change(enriched)).filter(F.col("_n") >= min_bars)
     c, s20, s50 = F.col("close"), F.col("sma_20"), F.col("sma_50")
     trend = (F.when((c > s20) & (s20 > s50), "Golden Cross")
              .when((c < s20) & (s20 < s50), "Death Cross").otherwise("None"))
     vol = 100 * F.col("volatility_20")
-    head = last.select("symbol", F.col("ts").alias("last_ts"), F.col("close").alias("last_close"),
+    return last.select("symbol", F.col("ts").alias("last_ts"), F.col("close").alias("last_close"),
                        "change_pct", "sma_20", "sma_50", trend.alias("trend"),
-                       vol.alias("volatility"), risk.regime(vol).alias("regime"))
-    var = risk.value_at_risk(enriched.filter(F.col("_n") >= min_bars)).select("symbol", "var_95")
-    return head.join(var, "symbol", "left")
+                       vol.alias("volatility"), risk.regime(vol).alias("regime"), "var_95")
 
 
 def screen_frame(bars: DataFrame) -> DataFrame:
