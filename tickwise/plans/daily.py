@@ -29,7 +29,15 @@ def clean_daily_bars_df(spark: SparkSession, root: str) -> DataFrame:
 
 
 def daily_bar_frame(spark: SparkSession, root: str) -> DataFrame:
-    return clean_daily_bars_df(spark, root).select(*BAR_COLUMNS)
+    """Clean daily OHLCV bars, hash-partitioned by symbol.
+
+    Partitioning the valid versions by symbol before keeping the latest one
+    lets the de-duplication, every series window and the recurrence pass share
+    one shuffle; only the OHLCV columns are read.
+    """
+    use_utc(spark)
+    versions = clean.daily_versions(tables.daily_bars(spark, root)).drop("dividends", "stock_splits")
+    return clean.latest_bars(versions.repartition("symbol")).select(*BAR_COLUMNS)
 
 
 def daily_indicators(spark: SparkSession, root: str, gates: bool = True) -> DataFrame:

@@ -111,18 +111,24 @@ def tick_bar_indicators(spark: SparkSession, root: str, out: str | None = None)
     return spark.read.parquet(f"{out}/indicators")
 
 
+def intraday_bar_frame(spark: SparkSession, root: str) -> DataFrame:
+    """Clean 5-minute bars, hash-partitioned by symbol so that de-duplication
+    and the series windows share one shuffle."""
+    use_utc(spark)
+    versions = clean.intraday_versions(tables.intraday_bars(spark, root))
+    return clean.latest_bars(versions.repartition("symbol")).select(*BAR_COLUMNS)
+
+
 def intraday_indicators(spark: SparkSession, root: str) -> DataFrame:
     """The 18 indicators over each symbol's whole 5-minute history."""
-    use_utc(spark)
-    bars = clean.clean_intraday(tables.intraday_bars(spark, root))
+    bars = intraday_bar_frame(spark, root)
     return ind.technical_indicators(bars).select("symbol", "ts", "close", *ind.INDICATOR_COLUMNS)
 
 
 def intraday_latest_signals(spark: SparkSession, root: str) -> DataFrame:
     """Current signals of every intraday symbol from its last 5-minute bar."""
     from tickwise.operators import signals
-    use_utc(spark)
-    bars = clean.clean_intraday(tables.intraday_bars(spark, root))
+    bars = intraday_bar_frame(spark, root)
     return signals.latest_signals(ind.technical_indicators(bars, keep_position=True))
 
 
