@@ -107,3 +107,12 @@ def test_latest_signal_on_golden(spark):
     assert [r["type"] for r in rows] == ["Strong Sell", "Buy"]
     assert rows[1]["indicator"] == "Golden Cross"
     assert not math.isnan(rows[0]["value"])
+
+
+def test_label_lead(spark):
+    bars = spark.createDataFrame(golden_bars(), BAR_SCHEMA)
+    f = feat.add_features(ind.technical_indicators(bars, keep_position=True))
+    same = feat.feature_matrix(f).orderBy("ts").toPandas()
+    ahead = feat.feature_matrix(f, label_lead=1).orderBy("ts").toPandas()
+    assert len(ahead) == len(same) - 1
+    assert (ahead.label.to_numpy() == same.label.to_numpy()[1:]).all()

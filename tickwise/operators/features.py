@@ -97,12 +97,18 @@ def complete_rows(features: DataFrame) -> DataFrame:
 
 
 def feature_matrix(features: DataFrame, by: Sequence[str] = BY, min_bars: int = 30,
-                   min_rows: int = 20) -> DataFrame:
+                   min_rows: int = 20, label_lead: int = 0) -> DataFrame:
     """Rows whose 29 features are all present, labelled with the bar's close,
     for series of at least ``min_bars`` bars and ``min_rows`` complete rows.
 
+    ``label_lead=0`` labels a row with its own close, as the dashboard does;
+    ``label_lead=k`` labels it with the close k bars later (rows without one
+    drop), which turns the fit into a forecast of the next closes.
     Expects ``_n`` (bars per series) from ``with_position``.
     """
+    if label_lead:
+        features = features.withColumn(
+            "close", F.lead("close", label_lead).over(series_window(by))).filter(F.col("close").isNotNull())
     rows = complete_rows(features.filter(F.col("_n") >= min_bars))
     counted = rows.withColumn("_rows", F.count(F.lit(1)).over(whole_series(by)))
     return (counted.filter(F.col("_rows") >= min_rows)

@@ -40,6 +40,30 @@ def daily_bar_frame(spark: SparkSession, root: str) -> DataFrame:
     return clean.latest_bars(versions.repartition("symbol")).select(*BAR_COLUMNS)
 
 
+def scan_daily_bars(spark: SparkSession, root: str, symbols=None, period: str = "6mo",
+                    as_of=None) -> DataFrame:
+    """Clean daily bars of the given symbols over a look-back period.
+
+    With ``as_of`` (a date) the window is [as_of - period, as_of] for every
+    symbol and its bounds are literals on the stored ``Date`` column, so the
+    parquet scan skips row groups outside it.  Without it each symbol's window
+    ends at its own last bar.
+    """
+    use_utc(spark)
+    raw = tables.daily_bars(spark, root)
+    if as_of is not None:
+        end = F.lit(as_of).cast("date")
+        start = F.add_months(end, -views.PERIOD_MONTHS[period])
+        raw = raw.filter((F.col("Date") >= start) & (F.col("Date") <= end))
+    versions = clean.daily_versions(raw).drop("dividends", "stock_splits")
+    if symbols is not None:
+        versions = versions.filter(F.col("symbol").isin([s.strip().upper() for s in symbols]))
+    bars = clean.latest_bars(versions.repartition("symbol")).select(*BAR_COLUMNS)
+    if as_of is None:
+        bars = views.scan_periods(bars, [period]).drop("period")
+    return bars
+
+
 def daily_indicators(spark: SparkSession, root: str, gates: bool = True) -> DataFrame:
     """Clean daily bars with the 18 indicators, ``_i`` and ``_n``."""
     return ind.technical_indicators(daily_bar_frame(spark, root), gates=gates, keep_position=True)

@@ -85,17 +85,30 @@ def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
     return m.regression_metrics(preds)
 
 
-def all_test_predictions(split: DataFrame, out: str | None = None) -> DataFrame:
-    """Hold-out predictions of the four models, tagged by model name."""
+def _union(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out
+
+
+def all_test_predictions(split: DataFrame, out: str | None = None, fitted: dict | None = None) -> DataFrame:
+    """Hold-out predictions of the four models, tagged by model name.
+
+    ``fitted`` may hold the three tree models already fitted on the train rows.
+    """
+    train = split.filter(F.col("split") == "train")
+    test = split.filter(F.col("split") == "test")
+    models_ = fitted or m.fit_trees({name: (name, train) for name in m.MODEL_NAMES[1:]},
+                                    seed=SEED, trees=TREES)
     parts = [_linear_test_predictions(split, f"{out}/linear_regression" if out else None)
              .withColumn("model", F.lit("linear_regression"))]
     for name in m.MODEL_NAMES[1:]:
-        parts.append(_tree_test_predictions(name, split, f"{out}/{name}" if out else None)
+        if out:
+            models_[name].write().overwrite().save(f"{out}/{name}")
+        parts.append(m.tree_predict(models_[name], test).select("symbol", "ts", "label", "prediction")
                      .withColumn("model", F.lit(name)))
-    preds = parts[0]
-    for p in parts[1:]:
-        preds = preds.unionByName(p)
-    return preds
+    return _union(parts)
 
 
 def ensemble_weights(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -106,28 +119,37 @@ def ensemble_weights(spark: SparkSession, root: str, out: str | None = None) ->
 
 
 def ensemble_predict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Weighted ensemble of the four models refitted on all matrix rows."""
+    """Weighted ensemble of the four models refitted on all matrix rows.
+
+    The hold-out fits (for the weights) and the refits on all rows are
+    independent, so all six tree fits are submitted together.
+    """
     out = out or output_dir(spark, "ensemble")
     split = split_matrix(spark, root)
-    weights = m.ensemble_weights(all_test_predictions(split, f"{out}/holdout"))
+    rows = split.drop("split", "u")
+    train = split.filter(F.col("split") == "train")
+    jobs = {}
+    for name in m.MODEL_NAMES[1:]:
+        jobs[("holdout", name)] = (name, train)
+        jobs[("refit", name)] = (name, rows)
+    fitted = m.fit_trees(jobs, seed=SEED, trees=TREES)
+
+    holdout = {name: fitted[("holdout", name)] for name in m.MODEL_NAMES[1:]}
+    weights = m.ensemble_weights(all_test_predictions(split, f"{out}/holdout", holdout))
     weights.write.mode("overwrite").parquet(f"{out}/weights")
     weights = spark.read.parquet(f"{out}/weights")
 
-    rows = split.drop("split", "u")
     coefficients = m.fit_linear(rows)
     coefficients.write.mode("overwrite").parquet(f"{out}/refit/linear_regression")
     coefficients = spark.read.parquet(f"{out}/refit/linear_regression")
     preds = [m.linear_predict(rows, coefficients).select("symbol", "ts", "label", "prediction")
              .withColumn("model", F.lit("linear_regression"))]
     for name in m.MODEL_NAMES[1:]:
-        model = m.fit_tree(name, rows, seed=SEED, trees=TREES)
+        model = fitted[("refit", name)]
         model.write().overwrite().save(f"{out}/refit/{name}")
         preds.append(m.tree_predict(model, rows).select("symbol", "ts", "label", "prediction")
                      .withColumn("model", F.lit(name)))
-    allp = preds[0]
-    for p in preds[1:]:
-        allp = allp.unionByName(p)
-    return m.ensemble_predict(allp, weights).select("symbol", "ts", "label", "prediction")
+    return m.ensemble_predict(_union(preds), weights).select("symbol", "ts", "label", "prediction")
 
 
 def bootstrap_uncertainty(spark: SparkSession, root: str) -> DataFrame:

@@ -114,3 +114,25 @@ def clean_trades(raw: DataFrame) -> DataFrame:
 def bars_from_columns(df: DataFrame) -> DataFrame:
     """Keep the bar columns of any bar-shaped frame."""
     return df.select("symbol", "ts", "open", "high", "low", "close", "volume")
+
+
+def normalize_bars(raw: DataFrame) -> DataFrame:
+    """Vendor bars in the library's bar columns.
+
+    The bar time comes from ``Datetime`` when the source has it, else from
+    ``Date`` (as 00:00 UTC); ``Open``..``Volume`` become lower case and other
+    vendor columns pass through.  Sources lacking an OHLCV column keep it
+    absent so that request validation can report it.
+    """
+    names = {c.lower(): c for c in raw.columns}
+    if "datetime" in names:
+        ts = F.col(names["datetime"]).cast("timestamp")
+    elif "date" in names:
+        ts = day_start(names["date"])
+    else:
+        raise ValueError("bars need a Date or Datetime column")
+    fields = [F.col(names[f]).alias(f) for f in ("open", "high", "low", "close", "volume") if f in names]
+    used = {names.get(f) for f in ("symbol", "date", "datetime", "open", "high", "low", "close", "volume")}
+    extra = [F.col(c) for c in raw.columns if c not in used]
+    return raw.select(clean_symbol(names.get("symbol", "symbol")).alias("symbol"), ts.alias("ts"),
+                      *fields, *extra)
