@@ -1,115 +1,99 @@
 """Exponential recurrences: EMA 20, MACD (12, 26, 9), RSI 14, ATR 14, ADX 14.
 
-Each depends on its own previous value, which no window frame expresses, so one
-grouped pass per series sorts the bars by time and runs the recurrences with
-pandas' compiled ``ewm`` (no per-row Python).  A group is one series of bars,
-whose length is bounded by its calendar span (about 250 rows per year of daily
-bars, 20,000 per year of 5-minute bars), not by trade volume; heavy symbols add
-trades, not bars.  Rolling windows stay in Spark; only these five indicators
-cross into Python, in Arrow batches.
+Each depends on its own previous value.  All of them are first-order linear
+recurrences with a constant ratio once their seeds are written in, so they run
+as window expressions through ``scan.linear_recurrences`` in two stages: the
+EMAs, RSI averages, ATR and the smoothed true range and directional movement
+first; then the MACD signal line and the ADX, which smooth stage-one outputs.
+Everything stays in the JVM on the series' one partitioning.
 """
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from tickwise.functions.columns import BY
+from tickwise.functions.columns import BY, div, series_window, trailing
+from tickwise.operators.scan import linear_recurrences
 
 RECURSIVE_COLUMNS = ("ema_20", "macd_line", "macd_signal", "macd_hist", "rsi", "atr", "adx")
+WILDER = 14
 
-# Grouped functions of this module run in Python workers; pickling the module
-# by value ships them without installing the package on every executor.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+def _ema(x: str, span: int):
+    """EMA seeded with the first value: c_0 = x_0, c_i = a x_i, r = 1 - a."""
+    a = 2.0 / (span + 1)
+    return F.when(F.col("_i") == 0, F.col(x)).otherwise(a * F.col(x)), 1.0 - a
 
-def _ewm(x: np.ndarray, **kw) -> np.ndarray:
-    return pd.Series(x, dtype="float64").ewm(adjust=False, **kw).mean().to_numpy()
 
-
-def _wilder(x: np.ndarray, seed_row: int, seed: float, n: int = 14) -> np.ndarray:
-    """s[seed_row] = seed, then s[i] = ((n - 1) s[i-1] + x[i]) / n; NaN before the seed."""
-    out = np.full(len(x), np.nan)
-    if len(x) > seed_row:
-        out[seed_row:] = _ewm(np.concatenate([[seed], x[seed_row + 1:]]), alpha=1.0 / n)
-    return out
-
-
-def recursive_indicators(close: np.ndarray, high: np.ndarray, low: np.ndarray) -> dict:
-    """The recursive indicators of one series sorted by time (NaN where undefined)."""
-    n = len(close)
-    idx = np.arange(n)
-    out = {}
-    e20 = _ewm(close, span=20)
-    out["ema_20"] = np.where(idx >= 19, e20, np.nan)
-
-    line = _ewm(close, span=12) - _ewm(close, span=26)
-    signal = np.full(n, np.nan)
-    if n > 25:
-        signal[25:] = _ewm(line[25:], alpha=0.2)
-    out["macd_line"] = np.where(idx >= 25, line, np.nan)
-    out["macd_signal"] = np.where(idx >= 33, signal, np.nan)
-    out["macd_hist"] = np.where(idx >= 33, line - signal, np.nan)
-
-    delta = np.diff(close, prepend=close[:1]) if n else close
-    gain = _ewm(np.maximum(delta, 0.0), alpha=1.0 / 14)
-    loss = _ewm(np.maximum(-delta, 0.0), alpha=1.0 / 14)
-    with np.errstate(divide="ignore", invalid="ignore"):
-        rsi = np.where(loss == 0, 100.0, 100.0 - 100.0 / (1.0 + gain / loss))
-    out["rsi"] = np.where(idx >= 13, rsi, np.nan)
-
-    prev_close = np.concatenate([close[:1], close[:-1]])
-    tr = np.maximum.reduce([high - low, np.abs(high - prev_close), np.abs(low - prev_close)])
-    if n:
-        tr[0] = high[0] - low[0]
-    atr = np.zeros(n)
-    if n >= 14:
-        atr[13:] = _wilder(tr, 13, tr[:14].mean())[13:]
-    out["atr"] = atr
-
-    adx = np.zeros(n)
-    if n >= 15:
-        up = high - np.concatenate([high[:1], high[:-1]])
-        down = np.concatenate([low[:1], low[:-1]]) - low
-        plus_dm = np.where((up > down) & (up > 0), up, 0.0)
-        minus_dm = np.where((down > up) & (down > 0), down, 0.0)
-        s_tr = _wilder(tr, 14, tr[1:15].mean())
-        s_plus = _wilder(plus_dm, 14, plus_dm[1:15].mean())
-        s_minus = _wilder(minus_dm, 14, minus_dm[1:15].mean())
-        with np.errstate(divide="ignore", invalid="ignore"):
-            di_plus = 100.0 * s_plus / s_tr
-            di_minus = 100.0 * s_minus / s_tr
-            total = di_plus + di_minus
-            dx = np.where(total == 0, 0.0, 100.0 * np.abs(di_plus - di_minus) / total)
-        if n >= 28:
-            adx[27:] = _wilder(dx, 27, dx[14:28].mean())[27:]
-    out["adx"] = adx
-    return out
+def _wilder(x: str, seed_col: str, seed_row: int):
+    """Wilder smoothing seeded with a mean at ``seed_row``; 0 before it."""
+    i = F.col("_i")
+    c = F.when(i == seed_row, F.col(seed_col)).when(i > seed_row, F.col(x) / WILDER).otherwise(0.0)
+    return c, 1.0 - 1.0 / WILDER
 
 
 def add_recursive_indicators(bars: DataFrame, by: Sequence[str] = BY) -> DataFrame:
-    """Append the RECURSIVE_COLUMNS to every bar, one grouped pass per series.
-
-    All input columns pass through unchanged, so windows computed before this
-    pass are not recomputed and the series stay partitioned once.
-    """
-    by = list(by)
-    fields = list(bars.schema.fields) + [T.StructField(c, T.DoubleType()) for c in RECURSIVE_COLUMNS]
-    schema = T.StructType(fields)
-
-    def per_series(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("ts", kind="stable").reset_index(drop=True)
-        values = recursive_indicators(pdf["close"].to_numpy("float64"),
-                                      pdf["high"].to_numpy("float64"),
-                                      pdf["low"].to_numpy("float64"))
-        for name in RECURSIVE_COLUMNS:
-            pdf[name] = values[name]
-        return pdf
-
-    return bars.groupBy(*by).applyInPandas(per_series, schema)
+    """Append RECURSIVE_COLUMNS (and drop helpers); expects ``_i`` from ``with_position``."""
+    w = series_window(by)
+    w14 = trailing(by, WILDER)
+    i = F.col("_i")
+    high, low, close = F.col("high"), F.col("low"), F.col("close")
+    prev_close, prev_high, prev_low = (F.lag(c).over(w) for c in ("close", "high", "low"))
+    tr = F.when(i == 0, high - low).otherwise(
+        F.greatest(high - low, F.abs(high - prev_close), F.abs(low - prev_close)))
+    delta = close - prev_close
+    up, down = high - prev_high, prev_low - low
+    df = bars.withColumns({
+        "_tr": tr,
+        "_gain": F.when(i == 0, 0.0).otherwise(F.greatest(delta, F.lit(0.0))),
+        "_loss": F.when(i == 0, 0.0).otherwise(F.greatest(-delta, F.lit(0.0))),
+        "_pdm": F.when((up > down) & (up > 0), up).otherwise(0.0),
+        "_mdm": F.when((down > up) & (down > 0), down).otherwise(0.0),
+    })
+    df = df.withColumns({
+        "_tr_seed": F.avg("_tr").over(w14),
+        "_pdm_seed": F.avg("_pdm").over(w14),
+        "_mdm_seed": F.avg("_mdm").over(w14),
+    })
+    a = 1.0 / WILDER
+    df = linear_recurrences(df, {
+        "_e12": _ema("close", 12), "_e26": _ema("close", 26), "_e20": _ema("close", 20),
+        "_g": (a * F.col("_gain"), 1.0 - a), "_l": (a * F.col("_loss"), 1.0 - a),
+        "_atr": _wilder("_tr", "_tr_seed", 13),
+        "_str": _wilder("_tr", "_tr_seed", 14),
+        "_spdm": _wilder("_pdm", "_pdm_seed", 14),
+        "_smdm": _wilder("_mdm", "_mdm_seed", 14),
+    }, by)
+
+    di_plus = 100 * div("_spdm", "_str")
+    di_minus = 100 * div("_smdm", "_str")
+    total = di_plus + di_minus
+    dx = F.when(total == 0, F.lit(0.0)).otherwise(100 * F.abs(di_plus - di_minus) / total)
+    df = df.withColumns({"_line": F.col("_e12") - F.col("_e26"), "_dx": F.when(i >= 14, dx)})
+    df = df.withColumns({
+        "_dx_seed": F.avg("_dx").over(w14),
+        # A zero true range leaves DX undefined; the ADX is then undefined from there on.
+        "_dx_gap": F.max(F.when((i >= 14) & F.col("_dx").isNull(), 1).otherwise(0)).over(
+            w.rowsBetween(Window.unboundedPreceding, 0)),
+    })
+    df = linear_recurrences(df, {
+        "_signal": (F.when(i == 25, F.col("_line")).when(i > 25, 0.2 * F.col("_line")).otherwise(0.0), 0.8),
+        "_adx": _wilder("_dx", "_dx_seed", 27),
+    }, by)
+
+    rsi = F.when(F.col("_l") == 0, F.lit(100.0)).otherwise(100 - 100 / (1 + F.col("_g") / F.col("_l")))
+    outputs = {
+        "ema_20": F.when(i >= 19, F.col("_e20")),
+        "macd_line": F.when(i >= 25, F.col("_line")),
+        "macd_signal": F.when(i >= 33, F.col("_signal")),
+        "macd_hist": F.when(i >= 33, F.col("_line") - F.col("_signal")),
+        "rsi": F.when(i >= 13, rsi),
+        "atr": F.col("_atr"),
+        "adx": F.when((i >= 27) & (F.col("_dx_gap") == 1), F.lit(None).cast("double"))
+        .otherwise(F.col("_adx")),
+    }
+    keep = [c for c in bars.columns if c not in outputs]
+    return df.select(*keep, *[v.alias(k) for k, v in outputs.items()])
