@@ -154,3 +154,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only when it holds at most ``max_rows`` rows (checked)."""
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def feed_quality(feeds: DataFrame) -> DataFrame:
+    """Per topic: n_rows, n_fetches, n_repeated, n_malformed, n_empty, n_items and
+    n_no_source, judged over distinct fetches as parsing judges them."""
+    parsed = parse_fetches(unique_fetches(feeds))
+    items = F.coalesce(F.col("items"), F.array())
+    per_fetch = parsed.select(
+        "topic", "copies", "malformed",
+        (~F.col("malformed") & (F.size(items) == 0)).alias("empty"),
+        F.size(items).alias("n_items"),
+        F.size(F.filter(items, lambda it: it["source"].isNull())).alias("n_no_source"))
+    return per_fetch.groupBy("topic").agg(
+        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_fetches"),
+        (F.sum("copies") - F.count(F.lit(1))).alias("n_repeated"),
+        F.count_if("malformed").alias("n_malformed"), F.count_if("empty").alias("n_empty"),
+        F.sum("n_items").cast("bigint").alias("n_items"),
+        F.sum("n_no_source").cast("bigint").alias("n_no_source"))

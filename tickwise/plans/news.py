@@ -82,20 +82,7 @@ def feed_quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Per topic: rows, fetches, repeats, malformed and empty bodies, items and
     items without a source."""
     use_utc(spark)
-    parsed = news.parse_fetches(news.unique_fetches(tables.feeds(spark, root)))
-    no_source = F.size(F.filter(F.coalesce("items", F.array()), lambda it: it["source"].isNull()))
-    n_items = F.coalesce(F.size("items"), F.lit(0))
-    per_fetch = parsed.select(
-        "topic", "copies", "malformed",
-        (~F.col("malformed") & (F.coalesce(F.size("items"), F.lit(0)) == 0)).alias("empty"),
-        F.when(F.col("items").isNull(), 0).otherwise(n_items).alias("n_items"),
-        F.when(F.col("items").isNull(), 0).otherwise(no_source).alias("n_no_source"))
-    return per_fetch.groupBy("topic").agg(
-        F.sum("copies").alias("n_rows"), F.count(F.lit(1)).alias("n_fetches"),
-        (F.sum("copies") - F.count(F.lit(1))).alias("n_repeated"),
-        F.count_if("malformed").alias("n_malformed"), F.count_if("empty").alias("n_empty"),
-        F.sum("n_items").cast("bigint").alias("n_items"),
-        F.sum("n_no_source").cast("bigint").alias("n_no_source"))
+    return news.feed_quality(tables.feeds(spark, root))
 
 
 def latest_fetch_at_or_before(requests: DataFrame, fetch_times: DataFrame) -> DataFrame:
