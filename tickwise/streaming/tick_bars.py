@@ -1,9 +1,11 @@
 """5-minute bars kept current from the trade feed read as a stream.
 
-Every micro-batch: quarantine unusable trades, upsert the valid versions into a
-day-partitioned trades table (the latest ``received_at`` per (symbol, seq)
-wins), then rebuild the 5-minute bars of every (symbol, day) the batch touched
-from the stored trades and replace them in the bars table.  Repeats collapse,
+Every micro-batch: quarantine unusable trades, upsert the valid versions into an
+hour-partitioned trades table (the latest ``received_at`` per (symbol, seq)
+wins), then rebuild the 5-minute bars of every (symbol, hour) the batch touched
+from the stored trades and replace them in the bars table.  Hour partitions
+keep each rewrite to the hours a batch touches: the current one and the few
+that late trades reach.  Repeats collapse,
 corrections replace their trade and late trades update their day however late
 they arrive; replaying a batch rebuilds the same bars.
 """
@@ -23,30 +25,30 @@ from tickwise.streaming.common import file_stream, run_until_caught_up
 BAR_COLUMNS = ("symbol", "ts", "open", "high", "low", "close", "volume", "trades")
 
 
-def _day(ts) -> F.Column:
-    return F.date_format(ts, "yyyy-MM-dd")
+def _hour(ts) -> F.Column:
+    return F.date_format(ts, "yyyy-MM-dd-HH")
 
 
 def merge_trade_batch(spark: SparkSession, batch: DataFrame, trades_path: str, bars_path: str,
                       quarantine_path: str) -> None:
-    store.append_distinct(spark, clean.tick_quarantine(batch).withColumn("day", _day("ts")),
-                          quarantine_path, "day")
-    versions = clean.tick_versions(batch).withColumn("day", _day("ts")).persist()
-    touched = versions.select("symbol", "day").distinct()
+    store.append_distinct(spark, clean.tick_quarantine(batch).withColumn("hour", _hour("ts")),
+                          quarantine_path, "hour")
+    versions = clean.tick_versions(batch).withColumn("hour", _hour("ts")).persist()
+    touched = versions.select("symbol", "hour").distinct()
     existing = store.read_table(spark, trades_path)
     if existing is not None:
-        # A correction that moved its trade to another day also touches the old day.
-        moved = (existing.select("symbol", "seq", "day")
+        # A correction that moved its trade to another hour also touches the old hour.
+        moved = (existing.select("symbol", "seq", "hour")
                  .join(versions.select("symbol", "seq").distinct(), ["symbol", "seq"], "left_semi")
-                 .select("symbol", "day"))
+                 .select("symbol", "hour"))
         touched = touched.unionByName(moved).distinct()
     touched = touched.persist()
-    store.upsert(spark, versions, trades_path, ["symbol", "seq"], clean.TICK_VERSION_ORDER, "day",
-                 touched=touched.select("day"))
-    trades = (spark.read.parquet(trades_path).join(touched, ["symbol", "day"], "left_semi"))
+    store.upsert(spark, versions, trades_path, ["symbol", "seq"], clean.TICK_VERSION_ORDER, "hour",
+                 touched=touched.select("hour"))
+    trades = (spark.read.parquet(trades_path).join(touched, ["symbol", "hour"], "left_semi"))
     bars = resample.trades_to_bars(trades, resample.INTERVAL_SECONDS["5m"])
-    bars = bars.select(*BAR_COLUMNS).withColumn("day", _day("ts"))
-    store.replace_groups(spark, bars, bars_path, ["symbol", "day"], touched, "day")
+    bars = bars.select(*BAR_COLUMNS).withColumn("hour", _hour("ts"))
+    store.replace_groups(spark, bars, bars_path, ["symbol", "hour"], touched, "hour")
     versions.unpersist()
     touched.unpersist()
 
