@@ -101,7 +101,7 @@ def feature_matrix(features: DataFrame, by: Sequence[str] = BY, min_bars: int =
     """Rows whose 29 features are all present, labelled with the bar's close,
     for series of at least ``min_bars`` bars and ``min_rows`` complete rows.
 
-    ``label_lead=0`` labels a row with its own close, as the dashboard does;
+    ``label_lead=0`` (the default) labels a row with its own close;
     ``label_lead=k`` labels it with the close k bars later (rows without one
     drop), which turns the fit into a forecast of the next closes.
     Expects ``_n`` (bars per series) from ``with_position``.

@@ -30,8 +30,9 @@ def rsi_signal(rsi: str = "rsi") -> Column:
 def macd_signal(by: Sequence[str] = BY, basis: str = "macd_hist") -> Column:
     """Buy when ``basis`` moves above the signal line, Sell when it moves below.
 
-    The dashboard compares the histogram (not the MACD line) with the signal
-    line; ``basis="macd_line"`` gives the textbook crossover.
+    By default the histogram (not the MACD line) is compared with the signal
+    line, which is the rule the signal tables use; ``basis="macd_line"`` gives
+    the textbook crossover.
     """
     w = series_window(by)
     h, s = F.col(basis), F.col("macd_signal")
