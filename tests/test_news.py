@@ -48,6 +48,7 @@ def test_null_title_and_punctuation(spark, lexicon):
 
 
 def _feed(items: int, with_source: bool = True) -> str:
+    """An RSS body with numbered items, made up for the test."""
     body = "".join(
         f"<item><title>Item {i} &amp; more</title><link>l{i}</link><pubDate>d{i}</pubDate>"
         + (f'<source url="u">S{i}</source>' if with_source else "") + "</item>"

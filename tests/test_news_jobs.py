@@ -48,6 +48,7 @@ def test_topic_sentiment_daily_counts_each_link_once(spark, sf001):
 
 
 def test_feed_quality_report_counts(spark):
+    # Feed bodies made up for the test: a good one (stored twice), an empty one, a cut-off one.
     ok = ('<rss version="2.0"><channel><item><title>a</title></item>'
           '<item><title>b</title><source url="u">S</source></item></channel></rss>')
     empty = '<rss version="2.0"><channel><title>x</title></channel></rss>'
