@@ -132,6 +132,14 @@ def intraday_latest_signals(spark: SparkSession, root: str) -> DataFrame:
     return signals.latest_signals(ind.technical_indicators(bars, keep_position=True))
 
 
+def intraday_trend_screen(spark: SparkSession, root: str) -> DataFrame:
+    """Trend and risk screen of every intraday symbol over its 5-minute bars:
+    last close, moving-average trend, volatility regime and one-bar VaR, for
+    symbols with at least 50 bars.  Same rules as the daily screen."""
+    from tickwise.plans.daily import screen_frame, trend_screen
+    return trend_screen(screen_frame(intraday_bar_frame(spark, root)))
+
+
 def normalize_wide_bars(spark: SparkSession, root: str) -> DataFrame:
     """Wide index bars as long bars, one row per index and day."""
     use_utc(spark)
