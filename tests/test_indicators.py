@@ -116,3 +116,19 @@ def test_label_lead(spark):
     ahead = feat.feature_matrix(f, label_lead=1).orderBy("ts").toPandas()
     assert len(ahead) == len(same) - 1
     assert (ahead.label.to_numpy() == same.label.to_numpy()[1:]).all()
+
+
+def test_single_bar_quote_change_is_zero(spark):
+    from tickwise.operators import risk
+    bars = spark.createDataFrame(golden_bars(1), BAR_SCHEMA)
+    row = risk.last_bar(risk.add_change(ind.with_position(bars))).first()
+    assert row["change"] == 0.0 and row["change_pct"] == 0.0
+
+
+def test_zero_volume_and_zero_low(spark):
+    rows = [(r[0], r[1], r[2], r[3], r[4], r[5], 0 if i < 14 else r[6]) for i, r in enumerate(golden_bars(30))]
+    df = ind.technical_indicators(spark.createDataFrame(rows, BAR_SCHEMA), gates=False).orderBy("ts").toPandas()
+    assert df.vwap.iloc[13] is None or df.vwap.isna().iloc[13]
+    assert not df.vwap.isna().iloc[27]
+    zero_low = spark.createDataFrame([("Z", golden_bars(1)[0][1], 1.0, 2.0, 0.0, 1.5, 10)], BAR_SCHEMA)
+    assert feat.add_bar_shape(zero_low).first()["high_low_ratio"] is None
