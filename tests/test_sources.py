@@ -43,3 +43,10 @@ def test_scan_with_as_of_pushes_date_filter(spark, sf001):
     assert "PushedFilters" in plan and "Date" in plan
     got = df.agg(F.min("ts"), F.max("ts"), F.countDistinct("symbol")).first()
     assert got[0] >= datetime(2024, 5, 30) and got[1] <= datetime(2024, 6, 30) and got[2] == 1
+
+
+def test_scan_without_as_of_matches_period_job(spark, sf001):
+    from .helpers import assert_frames_match
+    got = daily.scan_daily_bars(spark, sf001, period="6mo").toPandas()
+    want = (daily.scan_bars_period(spark, sf001).filter(F.col("period") == "6mo").drop("period").toPandas())
+    assert_frames_match(got, want)
