@@ -14,22 +14,22 @@ from tickwise.llm.words import mix
 
 CELLS = 32
 PLACES = 3  # cells that each digest is in, one in each third of the table
+_PLACE = np.arange(PLACES, dtype=np.uint64)[:, None]
 _CHECK = np.uint64(0xA0761D6478BD642F)
 
 
 def _cells_of(digests: np.ndarray, cells: int) -> np.ndarray:
-    third = cells // PLACES
-    return np.stack([(mix(digests + np.uint64(k + 1)) % np.uint64(third)).astype(np.int64) + k * third for k in range(PLACES)])
+    """The places of all digests in the first third, then in the second and in the third."""
+    third = np.uint64(cells // PLACES)
+    return ((mix(digests + _PLACE) % third) + _PLACE * third).astype(np.int64).ravel()
 
 
 def sketch(digests: np.ndarray, cells: int = CELLS) -> np.ndarray:
     """The table of a set: for each cell the count, and the xor of digests and of their checks."""
-    out = np.zeros((3, cells), dtype=np.uint64)
-    checks = mix(digests ^ _CHECK)
-    for at in _cells_of(digests, cells):
-        np.add.at(out[0], at, np.uint64(1))
-        np.bitwise_xor.at(out[1], at, digests)
-        np.bitwise_xor.at(out[2], at, checks)
+    out, at = np.zeros((3, cells), dtype=np.uint64), _cells_of(digests, cells)
+    out[0] = np.bincount(at, minlength=cells)
+    np.bitwise_xor.at(out[1], at, np.tile(digests, PLACES))
+    np.bitwise_xor.at(out[2], at, np.tile(mix(digests ^ _CHECK), PLACES))
     return out
 
 
@@ -48,24 +48,23 @@ def peel(difference: np.ndarray) -> np.ndarray | None:
         single, first = np.unique(digest[pure], return_index=True)
         sign = count[pure][first]
         found.append(single)
-        checks = mix(single ^ _CHECK)
-        for at in _cells_of(single, cells):
-            np.subtract.at(count, at, sign)
-            np.bitwise_xor.at(digest, at, single)
-            np.bitwise_xor.at(check, at, checks)
+        at = _cells_of(single, cells)
+        np.subtract.at(count, at, np.tile(sign, PLACES))
+        np.bitwise_xor.at(digest, at, np.tile(single, PLACES))
+        np.bitwise_xor.at(check, at, np.tile(mix(single ^ _CHECK), PLACES))
         if sum(map(len, found)) > cells:
             return None
     return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
 
-def differing(a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """The digests that are in only one of two sets, with larger tables until peeling ends."""
-    cells = CELLS
-    while True:
-        found = peel(subtract(sketch(a, cells), sketch(b, cells)))
-        if found is not None:
-            return found
-        cells *= 4
+def differing(a: np.ndarray, b: np.ndarray, table_a: np.ndarray, table_b: np.ndarray) -> np.ndarray:
+    """The digests that are in only one of two sets, given with their small tables.  If these
+    don't peel, larger ones do, first with room for two sets that share nothing."""
+    cells = 2 * (len(a) + len(b))
+    while (found := peel(subtract(table_a, table_b))) is None:
+        table_a, table_b = sketch(a, cells), sketch(b, cells)
+        cells *= 2
+    return found
 
 
 def as_text(table: np.ndarray) -> str:

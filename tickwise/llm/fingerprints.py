@@ -44,10 +44,17 @@ def passages(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
-def likeness(a: np.ndarray, b: np.ndarray) -> float:
-    """The share of the passages of two texts that both have: 1 for equal sets."""
-    differ = len(ibf.differing(a, b))
-    return (len(a) + len(b) - differ) / (len(a) + len(b) + differ) if len(a) + len(b) else 1.0
+class Passages:
+    """The passages of one text and their table."""
+
+    def __init__(self, digests: np.ndarray):
+        self.digests, self.table = digests, ibf.sketch(digests)
+
+    def likeness(self, other: Passages) -> float:
+        """The share of the passages of two texts that both have: 1 for equal sets."""
+        total = len(self.digests) + len(other.digests)
+        differ = len(ibf.differing(self.digests, other.digests, self.table, other.table))
+        return (total - differ) / (total + differ) if total else 1.0
 
 
 def edited(text: str, following: str) -> str:
@@ -95,10 +102,10 @@ def compare_with_edit(docs: DataFrame) -> DataFrame:
                 held = rows[-1:]
                 pairs = [k for k, (a, b) in enumerate(zip(rows, rows[1:], strict=False)) if not a["guest"] and a["part"] == b["part"]]
                 changed = [edited(rows[k]["text"], rows[k + 1]["text"]) for k in pairs]
-                sets, new = passages([r["text"] for r in rows]), passages(changed)
-                prints = {k: ibf.as_text(ibf.sketch(sets[k])) for k in pairs}
-                found = [(rows[k]["doc_id"], len(rows[k]["text"]), hashlib.sha256(text.encode()).hexdigest(), prints[k],
-                          ibf.as_text(ibf.sketch(after)), likeness(sets[k], after), likeness(sets[k], sets[k + 1]))
+                sets = [Passages(p) for p in passages([r["text"] for r in rows])]
+                new = [Passages(p) for p in passages(changed)]
+                found = [(rows[k]["doc_id"], len(rows[k]["text"]), hashlib.sha256(text.encode()).hexdigest(),
+                          ibf.as_text(sets[k].table), ibf.as_text(after.table), sets[k].likeness(after), sets[k].likeness(sets[k + 1]))
                          for k, text, after in zip(pairs, changed, new, strict=True)]
                 if found:
                     yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=names)
