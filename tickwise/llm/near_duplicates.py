@@ -192,7 +192,8 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     drawn = materialize(sketches(docs, width))
     classes = drawn.where("set_key is not null and id is not null").groupBy("set_key").agg(F.min("id").alias("rep"))
     heads = materialize(drawn.join(classes, (drawn.set_key == classes.set_key) & (drawn.id == classes.rep), "left_semi")
-                        .dropDuplicates(["id"]).select("id", "n_shingles", F.explode("bands").alias("band")))
+                        .dropDuplicates(["id"]).select("id", "n_shingles", "bands"))
+    heads = heads.select("id", "n_shingles", F.explode("bands").alias("band"))
     shared = heads.groupBy("band").agg(F.min("id").alias("a"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
     together = materialize(heads.join(shared, "band"))
     stars = materialize(together.where("a <> id").select("a", F.col("id").alias("b")).distinct())
