@@ -11,6 +11,7 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from itertools import chain
 from pathlib import Path
 
 import pyarrow as pa
@@ -40,7 +41,7 @@ class WordTable:
     def split(self, text: str) -> list[str]:
         """The marked words of a text, all of them in the table afterwards."""
         found = MARKED_WORD.findall(self.processor.normalize(text))
-        new = list(set(found) - self.ids.keys())
+        new = [word for word in set(found) if word not in self.ids]
         if new:
             if len(self.ids) + len(new) > TABLE_WORDS:
                 self.ids.clear()
@@ -50,15 +51,13 @@ class WordTable:
             ids = self.processor.encode([word[1:].replace("▁", " ") for word in new], num_threads=1)
             ids = [i or [self.processor.piece_to_id("▁")] for i in ids]  # a lone mark, from a space at the end
             self.ids.update(zip(new, ids, strict=True))
-            self.text.update(zip(new, (f" {t}" for t in self.processor.decode(ids)), strict=True))
+            self.text.update(zip(new, (f" {t}" for t in self.processor.decode(ids, num_threads=1)), strict=True))
         return found
 
-    def encode(self, text: str) -> list[int]:
-        return [i for word in self.split(text) for i in self.ids[word]]
-
-    def decoded(self, text: str) -> str:
-        """What the library's ``decode`` makes of the ids of ``text``."""
-        return "".join(map(self.text.__getitem__, self.split(text)))[1:]
+    def encode(self, text: str) -> tuple[list[int], str]:
+        """The ids that the library gives for a text, and what its ``decode`` makes of them."""
+        words = self.split(text)
+        return list(chain.from_iterable(map(self.ids.__getitem__, words))), "".join(map(self.text.__getitem__, words))[1:]
 
 
 def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataFrame:
@@ -74,9 +73,9 @@ def encode_pieces(docs: DataFrame, model_path: str, text: str = "text") -> DataF
             for i in range(0, batch.num_rows, 256):
                 part = batch.slice(i, 256)
                 texts = [t or "" for t in part.column(text).to_pylist()]
-                ids = pa.array([words.encode(t) for t in texts], pa.list_(pa.int32()))
+                ids, decoded = zip(*map(words.encode, texts), strict=True)
                 yield pa.RecordBatch.from_arrays(
-                    [*[part.column(f.name) for f in kept], ids, pa.array([words.decoded(t) for t in texts], pa.string())],
+                    [*[part.column(f.name) for f in kept], pa.array(ids, pa.list_(pa.int32())), pa.array(decoded, pa.string())],
                     names=[*[f.name for f in kept], "ids", "decoded"])
 
     schema = [*[f"`{f.name}` {f.dataType.simpleString()}" for f in kept], "ids array<int>", "decoded string"]
