@@ -60,7 +60,7 @@ def add_zscores(df: DataFrame, by: Sequence[str] = BY, n: int = 20,
     NULL unless all n rows hold x, and NULL when sd is 0."""
     w = trailing(by, n)
     return df.withColumns({
-        f"{x}_norm": F.when(F.count(x).over(w) == n,
+        f"{x}_norm": F.when((F.count(x).over(w) == n) & (F.max(x).over(w) > F.min(x).over(w)),
                             div(F.col(x) - F.avg(x).over(w), F.stddev_samp(x).over(w)))
         for x in inputs
     })

@@ -57,6 +57,7 @@ def add_rolling_indicators(bars: DataFrame, by: Sequence[str] = BY) -> DataFrame
         "_pv14": F.sum(tp * F.col("volume")).over(w14),
         "_v14": F.sum("volume").over(w14),
         "_tp_mean": F.avg(tp).over(w20),
+        "_tp_flat": F.max(tp).over(w20) == F.min(tp).over(w20),
         "_tp_list": F.collect_list(tp).over(w20),
         "_close_12": F.lag("close", 12).over(w),
     })
@@ -82,7 +83,7 @@ def add_rolling_indicators(bars: DataFrame, by: Sequence[str] = BY) -> DataFrame
         "stoch_k": from_row(13, 100 * div(F.col("close") - F.col("_ll"), range14)),
         "williams_r": from_row(13, -100 * div(F.col("_hh") - F.col("close"), range14)),
         "vwap": from_row(13, div("_pv14", "_v14")),
-        "cci": from_row(19, div(F.col("_tp") - F.col("_tp_mean"), 0.015 * F.col("_mad"))),
+        "cci": from_row(19, F.when(~F.col("_tp_flat"), div(F.col("_tp") - F.col("_tp_mean"), 0.015 * F.col("_mad")))),
         "roc": from_row(12, 100 * div(F.col("close") - F.col("_close_12"), "_close_12")),
     })
     total = F.col("_p14") + F.col("_n14")
@@ -91,7 +92,7 @@ def add_rolling_indicators(bars: DataFrame, by: Sequence[str] = BY) -> DataFrame
                         .when(F.col("_n14") == 0, F.lit(100.0))
                         .otherwise(100 * F.col("_p14") / total))
     ).drop("_tp", "_prev_close", "_prev_tp", "_sd20", "_hh", "_ll", "_pv14", "_v14",
-           "_tp_mean", "_tp_list", "_close_12", "_obv_step", "_pos_flow", "_neg_flow", "_mad",
+           "_tp_mean", "_tp_flat", "_tp_list", "_close_12", "_obv_step", "_pos_flow", "_neg_flow", "_mad",
            "_p14", "_n14")
 
 

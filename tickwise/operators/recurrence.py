@@ -46,7 +46,10 @@ def add_recursive_indicators(bars: DataFrame, by: Sequence[str] = BY) -> DataFra
         F.greatest(high - low, F.abs(high - prev_close), F.abs(low - prev_close)))
     delta = close - prev_close
     up, down = high - prev_high, prev_low - low
+    # Prices are smoothed as distances from the series' first close, so a flat series gives exact zeros.
     df = bars.withColumns({
+        "_base": F.first("close").over(w),
+        "_moved": delta != 0,
         "_tr": tr,
         "_gain": F.when(i == 0, 0.0).otherwise(F.greatest(delta, F.lit(0.0))),
         "_loss": F.when(i == 0, 0.0).otherwise(F.greatest(-delta, F.lit(0.0))),
@@ -58,9 +61,10 @@ def add_recursive_indicators(bars: DataFrame, by: Sequence[str] = BY) -> DataFra
         "_pdm_seed": F.avg("_pdm").over(w14),
         "_mdm_seed": F.avg("_mdm").over(w14),
     })
+    df = df.withColumn("_rise", F.col("close") - F.col("_base"))
     a = 1.0 / WILDER
     df = linear_recurrences(df, {
-        "_e12": _ema("close", 12), "_e26": _ema("close", 26), "_e20": _ema("close", 20),
+        "_e12": _ema("_rise", 12), "_e26": _ema("_rise", 26), "_e20": _ema("_rise", 20),
         "_g": (a * F.col("_gain"), 1.0 - a), "_l": (a * F.col("_loss"), 1.0 - a),
         "_atr": _wilder("_tr", "_tr_seed", 13),
         "_str": _wilder("_tr", "_tr_seed", 14),
@@ -68,32 +72,32 @@ def add_recursive_indicators(bars: DataFrame, by: Sequence[str] = BY) -> DataFra
         "_smdm": _wilder("_mdm", "_mdm_seed", 14),
     }, by)
 
+    # On a bar without range all smoothed values shrink alike, so their ratios stay as they were.
+    so_far = w.rowsBetween(Window.unboundedPreceding, 0)
     di_plus = 100 * div("_spdm", "_str")
     di_minus = 100 * div("_smdm", "_str")
     total = di_plus + di_minus
     dx = F.when(total == 0, F.lit(0.0)).otherwise(100 * F.abs(di_plus - di_minus) / total)
-    df = df.withColumns({"_line": F.col("_e12") - F.col("_e26"), "_dx": F.when(i >= 14, dx)})
     df = df.withColumns({
-        "_dx_seed": F.avg("_dx").over(w14),
-        # A zero true range leaves DX undefined; the ADX is then undefined from there on.
-        "_dx_gap": F.max(F.when((i >= 14) & F.col("_dx").isNull(), 1).otherwise(0)).over(
-            w.rowsBetween(Window.unboundedPreceding, 0)),
+        "_line": F.col("_e12") - F.col("_e26"),
+        "_dx": F.when(i >= 14, F.coalesce(F.last(F.when((i == 14) | (F.col("_tr") > 0), dx), ignorenulls=True).over(so_far), F.lit(0.0))),
     })
+    df = df.withColumn("_dx_seed", F.avg("_dx").over(w14))
     df = linear_recurrences(df, {
         "_signal": (F.when(i == 25, F.col("_line")).when(i > 25, 0.2 * F.col("_line")).otherwise(0.0), 0.8),
         "_adx": _wilder("_dx", "_dx_seed", 27),
     }, by)
 
     rsi = F.when(F.col("_l") == 0, F.lit(100.0)).otherwise(100 - 100 / (1 + F.col("_g") / F.col("_l")))
+    rsi = F.coalesce(F.last(F.when(F.col("_moved"), rsi), ignorenulls=True).over(so_far), F.lit(100.0))
     outputs = {
-        "ema_20": F.when(i >= 19, F.col("_e20")),
+        "ema_20": F.when(i >= 19, F.col("_e20") + F.col("_base")),
         "macd_line": F.when(i >= 25, F.col("_line")),
         "macd_signal": F.when(i >= 33, F.col("_signal")),
         "macd_hist": F.when(i >= 33, F.col("_line") - F.col("_signal")),
         "rsi": F.when(i >= 13, rsi),
         "atr": F.col("_atr"),
-        "adx": F.when((i >= 27) & (F.col("_dx_gap") == 1), F.lit(None).cast("double"))
-        .otherwise(F.col("_adx")),
+        "adx": F.col("_adx"),
     }
     keep = [c for c in bars.columns if c not in outputs]
     return df.select(*keep, *[v.alias(k) for k, v in outputs.items()])

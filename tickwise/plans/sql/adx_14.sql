@@ -59,7 +59,7 @@ WITH RECURSIVE cleaned AS (
     FROM seeded s JOIN rec1 r USING (symbol, i)
 ), dxs AS (
     SELECT *, CASE WHEN i >= 14 THEN
-                CASE WHEN di_plus + di_minus = 0 THEN 0.0
+                CASE WHEN coalesce(di_plus + di_minus, 0) = 0 THEN 0.0
                      ELSE 100 * abs(di_plus - di_minus) / (di_plus + di_minus) END END AS dx
     FROM stage1
 ), dxs2 AS (
