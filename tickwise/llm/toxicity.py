@@ -94,7 +94,7 @@ class Detector:
 
 def find_abuse(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     """The columns of ``docs`` but for ``text``, with ``findings array<double>``."""
-    kept = [f for f in docs.schema.fields if f.name != "text"]
+    kept = [f for f in docs.schema.fields if f.name not in ("text", "findings")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         detector = Detector(lexicon)
