@@ -111,7 +111,10 @@ def fit_quality(docs: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_RO
 
 def judge(docs: DataFrame, forest: Forest, least_score: float = 0.5) -> DataFrame:
     """The columns of ``docs`` but for ``text``, with COUNTS, ``base_failed``, ``score`` (how
-XX
+    likely the text is a good one) and ``kept``, which replace columns of the same name.
+    A null text counts as one without words."""
+    own = [f for f in docs.schema.fields if f.name not in ("text", *COUNTS, "score")]
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in words(batch.column("text")):
