@@ -89,9 +89,22 @@ def test_toxic_terms_misspelled_and_quoted():
 def test_sketches_recover_differences():
     rng = np.random.default_rng(2)
     both, a, b = (np.unique(rng.integers(0, 2 ** 63, n).astype(np.uint64)) for n in (300, 3, 200))
-    x, y = np.union1d(both, a), np.union1d(both, b)
-    found = difference_sketch.differing(x, y, difference_sketch.sketch(x), difference_sketch.sketch(y))
-    assert set(found) == set(a) | set(b)
+    none = np.zeros(0, np.uint64)
+    left, right = [none, np.union1d(both, a), a, both, none], [none, np.union1d(both, b), a, np.union1d(both, a), b]
+    widths = np.full(len(left), difference_sketch.WIDTH)
+    tables = [difference_sketch.sketch(sets, widths) for sets in (left, right)]
+    pair, digest = difference_sketch.differing(left, right, difference_sketch.subtract(*tables))
+    for k, (x, y) in enumerate(zip(left, right, strict=True)):
+        assert sorted(digest[pair == k]) == sorted(np.setxor1d(x, y))
+
+
+def test_likeness_is_the_share_of_common_passages():
+    texts = ["", " ", sentence(1), edit(sentence(1), 1, 5), sentence(2), sentence(1, 5000), edit(sentence(1, 5000), 2, 900)]
+    drawn = fingerprints.Fingerprints(texts)
+    own, other = zip(*[(i, j) for i in range(len(texts)) for j in range(len(texts))], strict=True)
+    for i, j, found in zip(own, other, drawn.likeness(list(own), drawn, list(other)), strict=True):
+        x, y = set(drawn.sets[i]), set(drawn.sets[j])
+        assert found == pytest.approx(len(x & y) / len(x | y) if x | y else 1.0)
 
 
 def test_fingerprints(docs):

@@ -44,17 +44,26 @@ def passages(texts: list[str]) -> list[np.ndarray]:
     return out
 
 
-class Passages:
-    """The passages of one text and their table."""
+class Fingerprints:
+    """The passages of several texts and their tables."""
 
-    def __init__(self, digests: np.ndarray):
-        self.digests, self.table = digests, ibf.sketch(digests)
+    def __init__(self, texts: list[str]):
+        self.sets = passages(texts)
+        tables = ibf.sketch(self.sets, np.full(len(texts), ibf.WIDTH))
+        self.tables = tables.reshape(3, ibf.PLACES, len(texts), ibf.WIDTH)
 
-    def likeness(self, other: Passages) -> float:
-        """The share of the passages of two texts that both have: 1 for equal sets."""
-        total = len(self.digests) + len(other.digests)
-        differ = len(ibf.differing(self.digests, other.digests, self.table, other.table))
-        return (total - differ) / (total + differ) if total else 1.0
+    def text(self, k: int) -> str:
+        return ibf.as_text(self.tables[:, :, k])
+
+    def likeness(self, own: list[int], other: Fingerprints, theirs: list[int]) -> np.ndarray:
+        """The share of passages that both texts of a pair have: 1 for equal sets.  The pairs
+        are text ``own[i]`` of these and text ``theirs[i]`` of the other ones."""
+        a, b = [self.sets[k] for k in own], [other.sets[k] for k in theirs]
+        difference = ibf.subtract(self.tables[:, :, own], other.tables[:, :, theirs])
+        pair, _ = ibf.differing(a, b, difference.reshape(3, ibf.PLACES, -1))
+        differ = np.bincount(pair, minlength=len(own))
+        total = np.array([len(x) + len(y) for x, y in zip(a, b, strict=True)])
+        return np.where(total > 0, (total - differ) / np.maximum(total + differ, 1), 1.0)
 
 
 def edited(text: str, following: str) -> str:
@@ -101,14 +110,19 @@ def compare_with_edit(docs: DataFrame) -> DataFrame:
                 rows = held + batch.slice(i, 256).to_pylist()
                 held = rows[-1:]
                 pairs = [k for k, (a, b) in enumerate(zip(rows, rows[1:], strict=False)) if not a["guest"] and a["part"] == b["part"]]
+                if not pairs:
+                    continue
+                following = [k + 1 for k in pairs]
                 changed = [edited(rows[k]["text"], rows[k + 1]["text"]) for k in pairs]
-                sets = [Passages(p) for p in passages([r["text"] for r in rows])]
-                new = [Passages(p) for p in passages(changed)]
-                found = [(rows[k]["doc_id"], len(rows[k]["text"]), hashlib.sha256(text.encode()).hexdigest(),
-                          ibf.as_text(sets[k].table), ibf.as_text(after.table), sets[k].likeness(after), sets[k].likeness(sets[k + 1]))
-                         for k, text, after in zip(pairs, changed, new, strict=True)]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*found, strict=True)], names=names)
+                before, after = Fingerprints([r["text"] for r in rows]), Fingerprints(changed)
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([rows[k]["doc_id"] for k in pairs], pa.int64()),
+                    pa.array([len(rows[k]["text"]) for k in pairs], pa.int64()),
+                    pa.array([hashlib.sha256(text.encode()).hexdigest() for text in changed]),
+                    pa.array([before.text(k) for k in pairs]),
+                    pa.array([after.text(k) for k in range(len(pairs))]),
+                    pa.array(before.likeness(pairs, after, list(range(len(pairs))))),
+                    pa.array(before.likeness(pairs, before, following))], names=names)
 
     return with_following(docs).mapInArrow(
         run, "doc_id bigint, n_chars bigint, edited_sha256 string, fingerprint string, edited_fingerprint string, "
