@@ -72,3 +72,13 @@ def test_parse_and_limit(spark):
     parsed = {r["topic"]: r for r in news.parse_fetches(news.unique_fetches(feeds)).collect()}
     assert parsed["D"]["malformed"] and parsed["E"]["malformed"]
     assert not parsed["A"]["malformed"] and parsed["C"]["copies"] == 2
+
+
+def test_anything_allowed_before_the_root_element(spark):
+    # Feed bodies made up for the test.
+    rss = '<rss version="2.0"><channel><item><title>T</title></item></channel></rss>'
+    before = ["", '<?xml version="1.0"?>\n<?xml-stylesheet type="text/xsl" href="a.xsl"?>\n', "<!-- two\nlines > -->\n\n<!-- b -->",
+              "<?xml version='1.0'?><!DOCTYPE rss>\n"]
+    rows = [("t", i, b + rss) for i, b in enumerate(before)] + [("t", 9, "<html>" + rss + "</html>")]
+    got = news.parse_fetches(spark.createDataFrame(rows, "topic string, fetched_at int, xml string")).collect()
+    assert {r.fetched_at: len(r["items"] or []) for r in got} == {0: 1, 1: 1, 2: 1, 3: 1, 9: 0}

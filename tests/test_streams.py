@@ -76,3 +76,19 @@ def test_news_stream_keeps_latest_fetch(spark, sf0001):
     latest = raw.groupBy("topic").agg(F.max("fetched_at").alias("fetched_at"))
     want = digest.join(latest, ["topic", "fetched_at"]).select(*news_stream.DIGEST_COLUMNS).toPandas()
     assert_frames_match(got, want)
+
+
+def test_running_stream_takes_up_new_files(spark, sf0001):
+    scratch = tempfile.mkdtemp(prefix="stream-every-")
+    paths = _split_files(spark, tables.ticks(spark, sf0001), "received_at", 2, f"{scratch}/parts")
+    incoming, out = f"{scratch}/incoming", f"{scratch}/out"
+    _stage(spark, paths[:1], incoming)
+    query = tick_bars.start_tick_bars(spark, incoming, out, every="1 second")
+    try:
+        query.processAllAvailable()
+        first = spark.read.parquet(f"{out}/bars5m").count()
+        _stage(spark, paths[1:], incoming)
+        query.processAllAvailable()
+        assert query.isActive and spark.read.parquet(f"{out}/bars5m").count() > first
+    finally:
+        query.stop()

@@ -89,11 +89,16 @@ def add_features(indicators: DataFrame, by: Sequence[str] = BY) -> DataFrame:
     return add_sma_ratio(df)
 
 
-def complete_rows(features: DataFrame) -> DataFrame:
+def is_complete() -> F.Column:
+    """Whether a row has all features."""
     cond = F.lit(True)
     for c in FEATURE_COLUMNS:
         cond = cond & F.col(c).isNotNull() & ~F.isnan(F.col(c))
-    return features.filter(cond)
+    return cond
+
+
+def complete_rows(features: DataFrame) -> DataFrame:
+    return features.filter(is_complete())
 
 
 def feature_matrix(features: DataFrame, by: Sequence[str] = BY, min_bars: int = 30,

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickwise.functions.columns import series_window
@@ -25,6 +25,9 @@ ITEM_SCHEMA = (
 XML_OPTIONS = {"ignoreSurroundingSpaces": "false", "mode": "PERMISSIVE",
                "columnNameOfCorruptRecord": "_corrupt"}
 
+# What may stand before the root element: white space, instructions, comments, a document type.
+RSS_START = (r"(?s)^(?>\s+|<\?.*?\?>|<!--.*?-->|<!DOCTYPE[^\[>]*(?:\[.*?\]\s*)?>)*+<rss[\s>]")
+
 # Rule constants of the compound score (Hutto and Gilbert, ICWSM 2014).
 CAPS_BOOST = 0.733
 BOOSTER_STEP = 0.293
@@ -52,8 +55,7 @@ def parse_fetches(fetches: DataFrame) -> DataFrame:
     and ``malformed``."""
     body = F.regexp_replace("xml", "^[\\uFEFF\\s]+", "")
     parsed = fetches.withColumn("_p", F.from_xml(body, ITEM_SCHEMA, XML_OPTIONS))
-    looks_rss = body.rlike(r"^(<\?xml[^>]*\?>)?[\s]*(<!--.*?-->[\s]*)*<rss[\s>]")
-    malformed = (F.col("_p._corrupt").isNotNull() | F.col("_p.channel").isNull() | ~looks_rss)
+    malformed = (F.col("_p._corrupt").isNotNull() | F.col("_p.channel").isNull() | ~body.rlike(RSS_START))
     return (parsed.withColumn("malformed", malformed)
             .withColumn("items", F.when(~F.col("malformed"), F.col("_p.channel.item")))
             .drop("_p"))
@@ -104,7 +106,7 @@ def sentiment_scores(items: DataFrame, lexicon: DataFrame, key: Sequence[str] =
     hits = tokens.join(lex, "token", "left")
 
     w = series_window(key, "_p")
-    whole = w.rowsBetween(-(1 << 30), 1 << 30)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     kind_back = [F.lag("kind", d).over(w) for d in (1, 2, 3)]
     staged = hits.withColumns({
         "_k1": kind_back[0], "_k2": kind_back[1], "_k3": kind_back[2],

@@ -210,11 +210,9 @@ def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
 
 def history_gates(spark: SparkSession, root: str) -> DataFrame:
     """What each symbol's history is long enough for."""
-    f = daily_features(spark, root)
-    counts = f.groupBy("symbol").agg(F.count(F.lit(1)).alias("n_bars"))
-    complete = (feat.complete_rows(f.filter(F.col("_n") >= 30))
-                .groupBy("symbol").agg(F.count(F.lit(1)).alias("n_complete")))
-    return views.history_gates(counts, complete)
+    usable = (F.col("_n") >= 30) & feat.is_complete()
+    return views.history_gates(daily_features(spark, root).groupBy("symbol").agg(
+        F.count(F.lit(1)).alias("n_bars"), F.count_if(usable).alias("n_complete")))
 
 
 # ---- signals ------------------------------------------------------------------------------

@@ -2,7 +2,8 @@
 
 An upsert reads only the partitions its batch touches, keeps the newest
 version of every key, checkpoints the merged rows (so the plan no longer reads
-the files it is about to replace) and overwrites just those partitions.
+the files it is about to replace) and overwrites just those partitions.  A first
+load replaces nothing and is written straight away.
 Re-running a batch, or a batch of older versions, leaves the table unchanged.
 """
 
@@ -13,6 +14,7 @@ from collections.abc import Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickwise.session import shared_dir
 
@@ -30,34 +32,53 @@ def latest_by_key(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> D
             .select(*keys, *[F.col(f"_w.{c}").alias(c) for c in values]))
 
 
-def read_table(spark: SparkSession, path: str) -> DataFrame | None:
+def read_table(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame | None:
+    """The table at ``path``, or None while that path does not exist.
+
+    With a ``schema``, a table that no row was written to yet is an empty frame.
+    Any other failure to read is raised, so that no caller takes it for a new table.
+    """
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+        return (spark.read.schema(schema) if schema else spark.read).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() == "PATH_NOT_FOUND":
+            return None
+        raise
+
+
+def stored_partitions(existing: DataFrame, touched: DataFrame, partition_col: str) -> DataFrame:
+    """The stored rows of the partitions named in ``touched``.
+
+    Their values (a few days, months or buckets) become literals in the filter, so the
+    scan lists and reads those folders only.
+    """
+    values = [r[0] for r in touched.select(partition_col).distinct().collect()]
+    part = F.col(partition_col)
+    chosen = part.isin([v for v in values if v is not None])
+    return existing.where(chosen | part.isNull() if None in values else chosen)
+
+
+def write_partitions(rows: DataFrame, path: str, partition_col: str) -> None:
+    """Overwrite the partitions that ``rows`` are in.  Rows are rebalanced first: small
+    partitions get one file, large ones several of the advised size."""
+    (rows.hint("rebalance", F.col(partition_col)).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path))
 
 
 def upsert(spark: SparkSession, batch: DataFrame, path: str, keys: Sequence[str],
-           order: Sequence[str], partition_col: str, touched: DataFrame | None = None) -> None:
+           order: Sequence[str], partition_col: str) -> None:
     """Merge ``batch`` into the table at ``path``; the largest ``order`` wins per key.
 
-    ``touched`` lists the partitions to rewrite when a key may already live in
-    a partition the batch does not name; by default the batch's partitions.
+    All versions of a key must lie in one partition.
     """
     shared_dir(spark)
-    existing = read_table(spark, path)
+    existing = read_table(spark, path, batch.schema)
     if existing is None:
         merged = latest_by_key(batch, keys, order)
     else:
-        parts = batch.select(partition_col)
-        if touched is not None:
-            parts = parts.unionByName(touched.select(partition_col))
-        touched = parts.distinct()
-        old = existing.join(touched, partition_col, "left_semi").select(*batch.columns)
-        merged = latest_by_key(old.unionByName(batch), keys, order)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+        old = stored_partitions(existing, batch, partition_col).select(*batch.columns)
+        merged = latest_by_key(old.unionByName(batch), keys, order).checkpoint(eager=True)
+    write_partitions(merged, path, partition_col)
 
 
 def replace_groups(spark: SparkSession, rows: DataFrame, path: str, group_cols: Sequence[str],
@@ -68,30 +89,22 @@ def replace_groups(spark: SparkSession, rows: DataFrame, path: str, group_cols:
     columns and the partition column of each replaced group.
     """
     shared_dir(spark)
-    existing = read_table(spark, path)
-    if existing is None:
-        merged = rows
-    else:
-        parts = touched.select(partition_col).distinct()
-        kept = (existing.join(parts, partition_col, "left_semi")
+    existing = read_table(spark, path, rows.schema)
+    if existing is not None:
+        kept = (stored_partitions(existing, touched, partition_col)
                 .join(touched.select(*group_cols).distinct(), list(group_cols), "left_anti")
                 .select(*rows.columns))
-        merged = kept.unionByName(rows)
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+        rows = kept.unionByName(rows).checkpoint(eager=True)
+    write_partitions(rows, path, partition_col)
 
 
 def append_distinct(spark: SparkSession, rows: DataFrame, path: str, partition_col: str) -> None:
     """Add rows not already stored (whole-row identity), e.g. a quarantine log."""
     shared_dir(spark)
-    existing = read_table(spark, path)
+    existing = read_table(spark, path, rows.schema)
     if existing is None:
         merged = rows.dropDuplicates()
     else:
-        touched = rows.select(partition_col).distinct()
-        old = existing.join(touched, partition_col, "left_semi").select(*rows.columns)
-        merged = old.unionByName(rows).dropDuplicates()
-    merged = merged.checkpoint(eager=True)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+        old = stored_partitions(existing, rows, partition_col).select(*rows.columns)
+        merged = old.unionByName(rows).dropDuplicates().checkpoint(eager=True)
+    write_partitions(merged, path, partition_col)

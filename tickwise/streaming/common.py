@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 
 def file_stream(spark: SparkSession, path: str, schema: str, max_files: int | None = None) -> DataFrame:
@@ -13,13 +14,19 @@ def file_stream(spark: SparkSession, path: str, schema: str, max_files: int | No
     return reader.parquet(path)
 
 
-def run_until_caught_up(stream: DataFrame, handler, checkpoint: str, name: str) -> None:
-    """Process everything available now, batch by batch, then stop.
+def start(stream: DataFrame, handler, checkpoint: str, name: str, every: str | None = None) -> StreamingQuery:
+    """Hand the stream to ``handler`` batch by batch: what is available now, or, with an
+    interval, whatever arrives until the query is stopped.
 
-    A later call with the same checkpoint resumes after the last committed batch.
+    A later start with the same checkpoint resumes after the last committed batch.
     """
-    query = (stream.writeStream.queryName(name).foreachBatch(handler)
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return (stream.writeStream.queryName(name).foreachBatch(handler)
+            .option("checkpointLocation", checkpoint).trigger(**trigger).start())
+
+
+def finish(query: StreamingQuery) -> None:
+    """Wait until a query has caught up; its failure is raised here."""
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

@@ -13,12 +13,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickwise import schemas
 from tickwise.operators import news
 from tickwise.session import output_dir, shared_dir, use_utc
 from tickwise.sources import store, tables
-from tickwise.streaming.common import file_stream, run_until_caught_up
+from tickwise.streaming.common import file_stream, finish, start
 
 DIGEST_COLUMNS = ("topic", "fetched_at", "pos", "title", "link", "published", "source", "label",
                   "score")
@@ -28,7 +29,7 @@ LEXICON_MAX_ROWS = 200_000
 def merge_feed_batch(spark: SparkSession, batch: DataFrame, lexicon: DataFrame, path: str) -> None:
     fetches = news.unique_fetches(batch)
     newest = fetches.groupBy("topic").agg(F.max("fetched_at").alias("fetched_at"))
-    existing = store.read_table(spark, path)
+    existing = store.read_table(spark, path, "topic string, fetched_at timestamp")
     if existing is not None:
         stored = existing.groupBy("topic").agg(F.max("fetched_at").alias("_stored"))
         newest = (newest.join(stored, "topic", "left")
@@ -47,10 +48,10 @@ def merge_feed_batch(spark: SparkSession, batch: DataFrame, lexicon: DataFrame,
      .partitionBy("topic_part").parquet(path))
 
 
-def stream_news_from(spark: SparkSession, source: str, lexicon: DataFrame, out: str,
-                     max_files: int | None = None) -> DataFrame:
-    """Consume every feed file available under ``source``; return each topic's
-    current articles."""
+def start_news(spark: SparkSession, source: str, lexicon: DataFrame, out: str,
+               max_files: int | None = None, every: str | None = None) -> StreamingQuery:
+    """Start merging the feed files under ``source``: those there now, or with ``every``
+    ("30 seconds") also new ones, looked for at that interval until the query is stopped."""
     use_utc(spark)
     stream = file_stream(spark, source, schemas.FEEDS, max_files)
     lex = news.bounded_broadcast(lexicon, LEXICON_MAX_ROWS)
@@ -58,7 +59,14 @@ def stream_news_from(spark: SparkSession, source: str, lexicon: DataFrame, out:
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_feed_batch(spark, batch, lex, f"{out}/articles")
 
-    run_until_caught_up(stream, handle, f"{out}/_checkpoint", "news_refresh")
+    return start(stream, handle, f"{out}/_checkpoint", "news_refresh", every)
+
+
+def stream_news_from(spark: SparkSession, source: str, lexicon: DataFrame, out: str,
+                     max_files: int | None = None) -> DataFrame:
+    """Consume every feed file available under ``source``; return each topic's
+    current articles."""
+    finish(start_news(spark, source, lexicon, out, max_files))
     return (spark.read.parquet(f"{out}/articles").filter(F.col("pos").isNotNull())
             .select(*DIGEST_COLUMNS))
 

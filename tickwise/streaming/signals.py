@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from tickwise import schemas
 from tickwise.operators import indicators as ind
@@ -19,9 +20,11 @@ from tickwise.operators import signals
 from tickwise.session import output_dir, use_utc
 from tickwise.sources import bars as clean
 from tickwise.sources import store, tables
-from tickwise.streaming.common import file_stream, run_until_caught_up
+from tickwise.streaming.common import file_stream, finish, start
 
 SIGNAL_COLUMNS = ("symbol", "ts", "ordinal", "type", "indicator", "value", "confidence", "side")
+SIGNAL_SCHEMA = ("symbol string, ts timestamp, ordinal int, type string, indicator string, value double, "
+                 "confidence double, side string")
 BUCKETS = 16
 
 
@@ -46,19 +49,25 @@ def merge_bar_batch(spark: SparkSession, batch: DataFrame, bars_path: str, signa
     touched.unpersist()
 
 
-def stream_signals_from(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
-    """Consume every daily-bar file available under ``source``; return the stored signals."""
+def start_signals(spark: SparkSession, source: str, out: str, max_files: int | None = None,
+                  every: str | None = None) -> StreamingQuery:
+    """Start merging the daily-bar files under ``source``: those there now, or with ``every``
+    ("5 minutes") also new ones, looked for at that interval until the query is stopped."""
     use_utc(spark)
     stream = file_stream(spark, source, schemas.DAILY_BARS, max_files)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         merge_bar_batch(spark, batch, f"{out}/bars", f"{out}/signals", f"{out}/quarantine")
 
-    run_until_caught_up(stream, handle, f"{out}/_checkpoint", "signal_refresh")
-    table = store.read_table(spark, f"{out}/signals")
+    return start(stream, handle, f"{out}/_checkpoint", "signal_refresh", every)
+
+
+def stream_signals_from(spark: SparkSession, source: str, out: str, max_files: int | None = None) -> DataFrame:
+    """Consume every daily-bar file available under ``source``; return the stored signals."""
+    finish(start_signals(spark, source, out, max_files))
+    table = store.read_table(spark, f"{out}/signals", SIGNAL_SCHEMA)
     if table is None:
-        return spark.createDataFrame([], "symbol string, ts timestamp, ordinal int, type string, "
-                                         "indicator string, value double, confidence double, side string")
+        return spark.createDataFrame([], SIGNAL_SCHEMA)
     return table.select(*SIGNAL_COLUMNS)
 
 
