@@ -9,7 +9,7 @@ import duckdb
 import numpy as np
 import pandas as pd
 
-TABLES = ("daily_bars", "intraday_bars", "ticks", "wide_bars", "feeds", "lexicon", "watch_requests")
+TABLES = ("daily_bars", "intraday_bars", "ticks", "exchange_trades", "wide_bars", "feeds", "lexicon", "watch_requests")
 
 
 def golden_bars(n: int = 120, symbol: str = "GLD1") -> list[tuple]:

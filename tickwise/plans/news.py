@@ -47,9 +47,14 @@ def sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
     return scores.withColumn("label", news.sentiment_label(F.col("score")))
 
 
+def news_digest_of(spark: SparkSession, root: str, items: DataFrame) -> DataFrame:
+    """Digest rows of parsed ``items``, scored with the stored lexicon."""
+    top = news.top_articles(items, TOP_N)
+    return news.digest(top, news.sentiment_scores(top, _lexicon(spark, root)))
+
+
 def news_digest_df(spark: SparkSession, root: str) -> DataFrame:
-    top, scores = _scored(spark, root)
-    return news.digest(top, scores)
+    return news_digest_of(spark, root, parse_news_feeds(spark, root))
 
 
 DIGEST_COLUMNS = ("topic", "fetched_at", "pos", "title", "link", "published", "source", "label",

@@ -30,6 +30,11 @@ def ticks(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, "ticks", schemas.TICKS)
 
 
+def exchange_trades(spark: SparkSession, root: str) -> DataFrame:
+    """Trades as the exchange's own tape reports them, in the columns of ``ticks``."""
+    return read(spark, root, "exchange_trades", schemas.TICKS)
+
+
 def feeds(spark: SparkSession, root: str) -> DataFrame:
     return read(spark, root, "feeds", schemas.FEEDS)
 
