@@ -2,8 +2,8 @@
 
 All time arithmetic in the library is in UTC, so jobs set the session time zone
 to UTC.  Tables written by jobs and reliable checkpoints go under the shared
-folder named by ``spark.checkpoint.dir``; the library never falls back to a
-machine-local temporary folder.
+folder named by ``spark.checkpoint.dir``.  On a cluster that setting is required; a
+local session without it gets a scratch folder of its own.
 """
 
 from __future__ import annotations

@@ -111,11 +111,6 @@ def clean_trades(raw: DataFrame) -> DataFrame:
     return latest.select("symbol", "ts", "seq", "price", "size", "venue")
 
 
-def bars_from_columns(df: DataFrame) -> DataFrame:
-    """Keep the bar columns of any bar-shaped frame."""
-    return df.select("symbol", "ts", "open", "high", "low", "close", "volume")
-
-
 def normalize_bars(raw: DataFrame) -> DataFrame:
     """Vendor bars in the library's bar columns.
 
