@@ -170,6 +170,30 @@ def test_licence_notices():
     assert [(n["license"], n["coverage"]) for n in licenses.Scanner(licenses.NOTICES).scan(text)] == [("Apache-2.0", 1.0), ("proprietary", 1.0)]
 
 
+@pytest.mark.parametrize(("text", "license"), [
+    ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
+    ("Licensed under the Apache Software Licence 2.0.", "Apache-2.0"),
+    ("under the Apache License, Version 2.0", "Apache-2.0"),
+    ("This work is licensed under the GNU General Public License, version 2", "GPL-2.0"),
+    ("This work is licensed under the GNU General Public License, version 3. 2 files", "GPL-3.0"),
+    ("This library is free software; you can redistribute it and/or\n * modify it under the terms of the GNU Lesser General Public\n"
+     " * License as published by the Free Software Foundation; either\n * version 2.1 of the License, or any later version.", "LGPL-2.1"),
+    ("Licensed under the GNU Library General Public License, version 2", "LGPL-2.0"),
+    ("Licensed under CC BY 4.0", "CC-BY-4.0"),
+    ("Licensed under CC BY-ND 4.0", "CC-BY-ND-4.0"),
+    ("Licensed under CC BY-NC-SA 3.0", "CC-BY-NC-SA-3.0"),
+    ("This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License.", "CC-BY-NC-4.0"),
+    ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+    ("Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, "
+     "provided that the above copyright notice and this permission notice appear in all copies.", "ISC"),
+    ("Licensed under CC0 1.0", "CC0-1.0"),
+    ("This is free and unencumbered software released into the public domain.", "Unlicense"),
+])
+def test_licences_are_told_apart(text, license):
+    for around in (text, f"Some words before it.\n{text}\nAnd the text goes on for 3 pages after it."):
+        assert [n["license"] for n in licenses.Scanner(licenses.NOTICES).scan(around)] == [license]
+
+
 def test_snapshots_collapse(spark):
     turns = [(1, 0, "user", "a"), (1, 1, "assistant", "b"), (2, 0, "user", "a"), (3, 0, "user", "a"), (3, 1, "assistant", "b"),
              (4, 0, None, "<|im_end|>"), (4, None, "user", None), (4, 0, None, "<|im_end|>")]

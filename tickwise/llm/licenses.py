@@ -3,7 +3,8 @@
 Words that occur once in the text and once in the template are anchors.  The longest
 run of anchors in the same order on both sides is kept, and the gaps between them are
 aligned in the same way.  The share of the template's words that find a partner is its
-coverage, so reworded, wrapped or partly cut notices are found too.
+coverage, so reworded, wrapped or partly cut notices are found too.  Words that tell
+licences apart have to be there, and none that belongs to another licence may be added.
 """
 
 from __future__ import annotations
@@ -18,24 +19,45 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickwise.llm.storage import table
 
-#: Short notices by which works state their licence.
+_GNU = (("GPL-#", "GNU"), ("LGPL-#", "GNU Lesser"), ("AGPL-#", "GNU Affero"))
+_CC = ("", "NC", "SA", "ND", "NC SA", "NC ND")
+_CC_SPELLINGS = ({"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivatives"}, {"NC": "NonCommercial", "SA": "ShareAlike", "ND": "NoDerivs"},
+                 {"NC": "Non-Commercial", "SA": "Share-Alike", "ND": "No-Derivatives"})
+#: Short notices by which works state their licence.  ``#`` in a name is the version, which is read from the text.
 NOTICES = (
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
+    ("Apache-#", "Licensed under the Apache License"),
     ("MIT", "Released under the MIT License"),
+    ("MIT", "Licensed under the MIT License"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
             "documentation files, to deal in the Software without restriction"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General "
-                "Public License as published by the Free Software Foundation, either version 3 of the License"),
+    *[(name, f"{start} under the {gnu} General Public License") for name, gnu in _GNU for start in ("This work is licensed", "Licensed")],
+    *[(name, "This program is free software: you can redistribute it and/or modify it under the terms of the "
+             f"{gnu} General Public License as published by the Free Software Foundation, either") for name, gnu in _GNU],
+    ("MPL-#", "This Source Code Form is subject to the terms of the Mozilla Public License"),
+    ("MPL-#", "Licensed under the Mozilla Public License"),
     ("BSD", "Redistribution and use in source and binary forms, with or without modification, are permitted provided that "
             "the following conditions are met"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
+    ("BSD", "Licensed under the BSD License"),
+    ("ISC", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby "
+            "granted, provided that the above copyright notice and this permission notice appear in all copies"),
+    ("ISC", "Licensed under the ISC License"),
+    ("Unlicense", "This is free and unencumbered software released into the public domain"),
+    ("Unlicense", "Released under the Unlicense"),
+    ("CC0-#", "Licensed under CC0"),
+    ("CC0-#", "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work"),
+    *[("-".join(["CC-BY", *terms.split(), "#"]), f"Licensed under CC BY {terms}") for terms in _CC],
+    *dict.fromkeys(("-".join(["CC-BY", *terms.split(), "#"]), " ".join(
+        ["Licensed under a Creative Commons Attribution", *[spelled[t] for t in terms.split()], "License"]))
+        for spelled in _CC_SPELLINGS for terms in _CC),
     ("proprietary", "All rights reserved"),
 )
+#: Words that make a licence another one where they are added.
+TERMS = frozenset("lesser affero nc nd sa noncommercial commercial sharealike alike noderivatives noderivs derivatives derivs".split())
+#: Words that tell licences apart: a notice without those of its template is not that notice.
+TELLING = TERMS | frozenset("apache mit gnu mozilla bsd isc unlicense unencumbered cc0 cc creative attribution".split())
 LEAST_COVERAGE = 0.85
 _WORD = re.compile(r"\w+(?:\.\d+)*")
+_VERSION = re.compile(r"v?(\d+(?:\.\d+)*)")
 
 
 def _longest_rise(pairs: list[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -79,38 +101,71 @@ def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return sorted(found)
 
 
+def _plain(words: list[str]) -> list[str]:
+    """Words with one spelling of "license" and of the Lesser GPL, once called the Library GPL."""
+    return ["license" if w == "licence" else "lesser" if w == "library" and before == "gnu" else w
+            for before, w in zip(["", *words], words, strict=False)]
+
+
+def _version(words: list[str], after: int, last: int) -> int | None:
+    """The place of the first version number after the licence's name, if there is one near."""
+    for i in range(after + 1, min(last + 5, len(words))):
+        if _VERSION.fullmatch(words[i]) and (i == after + 1 or words[i - 1] in ("version", "v", "license", "by")):
+            return i
+    return None
+
+
 class Scanner:
     def __init__(self, notices: tuple[tuple[str, str], ...]):
-        self.notices = [(name, _WORD.findall(text.lower())) for name, text in notices]
+        self.notices = []
+        for name, text in notices:
+            template = _plain(_WORD.findall(text.lower()))
+            # The version and the word before it count as covered, so as many words less have to be in the template.
+            extra = 2 * ("#" in name)
+            least = LEAST_COVERAGE * (len(template) + extra) - extra
+            self.notices.append((name, template, frozenset(template), TELLING.intersection(template), least))
 
     def scan(self, text: str) -> list[dict]:
         """The notices in a text, in order; of overlapping ones the one with more words found."""
         matches = list(_WORD.finditer(text.lower()))
-        words = [m[0] for m in matches]
+        words = _plain([m[0] for m in matches])
         places: dict[str, list[int]] | None = None
         distinct, found = set(words), []
-        for name, template in self.notices:
-            need = set(template)
-            if len(need & distinct) < LEAST_COVERAGE * len(need):
+        for name, template, need, telling, least in self.notices:
+            if not telling <= distinct or len(need & distinct) < least - (len(template) - len(need)):
                 continue
             if places is None:
                 places = {}
                 for i, word in enumerate(words):
                     places.setdefault(word, []).append(i)
             # The template's rarest words say where it can be: one of them is there if it is covered.
-            spare = len(template) - int(LEAST_COVERAGE * len(template))
-            rare = sorted(need, key=lambda w: (len(places.get(w, ())), w))[:spare + 1]
+            spare = 0 if telling else len(template) - int(least)
+            rare = sorted(telling or need, key=lambda w: (len(places.get(w, ())), w))[:spare + 1]
             reach, end = len(template) + len(template) // 4, -1
             for at in sorted({i for w in rare for i in places.get(w, ())}):
                 if at < end:
                     continue
                 low = max(end, at - reach, 0)
-                pairs = align(words[low:at + reach], template)
-                coverage = len(pairs) / len(template)
-                if coverage >= LEAST_COVERAGE:
-                    first, last = low + pairs[0][0], low + pairs[-1][0]
+                pairs = [(low + i, j) for i, j in align(words[low:at + reach], template)]
+                if len(pairs) < least:
+                    continue
+                first, last = pairs[0][0], pairs[-1][0]
+                told = [i for i, j in pairs if template[j] in telling]
+                strange = TERMS.intersection(words[first:last + 2]) - telling
+                if strange or len(told) < sum(w in telling for w in template):
+                    continue
+                title, size, total = name, len(pairs), len(template)
+                if "#" in name:
+                    place = _version(words, told[-1] if told else last, last)
+                    title = name.replace("-#", "")
+                    if place is not None:
+                        number = _VERSION.fullmatch(words[place])[1]
+                        title += f"-{number}" if "." in number else f"-{number}.0"
+                        more = 1 + (words[place - 1] in ("version", "v"))
+                        size, total, last = size + more, total + more, max(last, place)
+                if size >= LEAST_COVERAGE * total:
                     end = last + 1
-                    found.append((-len(pairs), matches[first].start(), matches[last].end(), name, coverage))
+                    found.append((-size, matches[first].start(), matches[last].end(), title, size / total))
         kept: list[tuple] = []
         for item in sorted(found):
             if all(item[2] <= k[1] or item[1] >= k[2] for k in kept):
