@@ -202,6 +202,18 @@ def test_snapshots_collapse(spark):
     assert all(r.text.count("<|im_end|>") == r.n_turns for r in rows)
 
 
+def test_long_conversations_are_rendered_in_parts(spark):
+    # Made-up turns: one long conversation, a snapshot of it, and rows without an id.
+    said = [(k, "user" if k % 2 == 0 else "assistant", f"turn {k} " + "x" * (k % 7)) for k in range(300)]
+    turns = [(1, *t) for t in said] + [(2, *t) for t in said[:170]] + [(None, 0, "user", "alone"), (None, 1, "user", "apart")]
+    log = spark.createDataFrame(turns, "conv_id bigint, turn int, role string, text string").repartition(5)
+    rows = sorted(chats.render_chats(log, part_chars=1000).collect(), key=lambda r: (r.conv_id or 0, r.part, r.text))
+    assert [(r.n_turns, r.copies, r.text) for r in rows[:2]] == [(1, 1, f"<|im_start|>user\n{t}<|im_end|>\n") for t in ("alone", "apart")]
+    assert {r.conv_id for r in rows[2:]} == {1} and len(rows) > 10 and max(len(r.text) for r in rows) < 1100
+    assert "".join(r.text for r in rows[2:]) == "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for _, role, text in said)
+    assert all(r.text.count("<|im_end|>") == r.n_turns for r in rows)
+
+
 def test_quality_scores_fall_with_repetition(docs):
     labels = docs.where("doc_id > 2").select("doc_id", (F.length("text") < 2000).cast("int").alias("quality")).distinct()
     rows = {r.doc_id: r for r in quality.judge(docs, quality.fit_quality(docs, labels)).collect()}
