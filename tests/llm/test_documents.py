@@ -170,6 +170,24 @@ def test_licence_notices():
     assert [(n["license"], n["coverage"]) for n in licenses.Scanner(licenses.NOTICES).scan(text)] == [("Apache-2.0", 1.0), ("proprietary", 1.0)]
 
 
+def test_phone_numbers_without_country_code_and_spelled_addresses(spark):
+    # All numbers and addresses are made up.
+    rng = np.random.default_rng(3)
+    known = [f"some words +{a % 9 + 1} ({a}) {b}-{c} more" for a, b, c in rng.integers([200, 200, 1000], [999, 999, 9999], (300, 3))]
+    known += [f"some words {a}.{b}.{c}.{d} more" for a, b, c, d in rng.integers(1, 400, (300, 4))]
+    known += [f"some words {n} more" for n in rng.integers(10 ** 15, 10 ** 16, 300)]
+    learn = spark.createDataFrame([(t,) for t in known], "text string")
+    judge = personal_data.fit_judge(personal_data.find_candidates(learn))
+    held_out = [f"{a}-{b}-{c}" for a, b, c in rng.integers([200, 200, 1000], [999, 999, 9999], (50, 3))]
+    phones = [f"tel {n}" for n in held_out] + ["call (555) 123-4567 now", "phone 555 123 4567"]
+    others = [f"order {n}" for n in held_out] + ["version 555.123.4567", "there were 12 345 678 of them", "look (at) this"]
+    emails = ["write to jo.doe [at] example [dot] org", "jo(at)example.org"]
+    docs = spark.createDataFrame(list(enumerate(phones + others + emails)), "doc_id int, text string")
+    clean = [r.text for r in personal_data.redact(docs, judge).orderBy("doc_id").collect()]
+    assert clean[:len(phones)] == [re.sub(r"[(\d][-() \d]*\d", "<PHONE>", t) for t in phones]
+    assert clean[len(phones):] == [*others, "write to <EMAIL>", "<EMAIL>"]
+
+
 @pytest.mark.parametrize(("text", "license"), [
     ("Licensed under the Apache License, Version 1.1", "Apache-1.1"),
     ("Licensed under the Apache Software Licence 2.0.", "Apache-2.0"),
