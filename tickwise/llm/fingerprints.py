@@ -5,6 +5,9 @@ says so, about every fourth.  An edit so changes only the passages it touches.
 fingerprint is an invertible Bloom lookup table of the passages' digests.  Two of them
 subtract, and peeling recovers the digests in which the versions differ; if they are
 too many for the table, both are drawn anew in a larger one.
+
+That needs both texts.  Two stored fingerprints alone tell all differing passages in about
+nine of ten cases if there are 12, in six of ten if there are 20, and hardly ever beyond 25.
 """
 
 from __future__ import annotations
