@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import json
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from pathlib import Path
@@ -30,13 +31,18 @@ CLASS_WIDTH = 8  # lengths are rounded up to a multiple of this to count them
 #: How byte-level tokenizers cut a text before merging.
 CUTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: The cuts of ``tiktoken`` give up on runs of white space of some ten times this length.
+LONG_GAP = 100_000
+LONG_GAP_FORM = re.compile(rf"(?<!\s)\s{{{LONG_GAP}}}")
+
 
 class ByteTokenizer:
     """The ids that the ``tokenizers`` library gives with a byte-level BPE file.
 
     Merges run in ``tiktoken``, which is several times faster.  It takes them in the
     order of their ids, as such files number them, and knows no special tokens, so
-    a text that spells one goes to ``tokenizers`` itself."""
+    a text that spells one goes to ``tokenizers`` itself, as does one with a very long
+    run of white space."""
 
     def __init__(self, definition: str):
         import tiktoken
@@ -58,17 +64,18 @@ class ByteTokenizer:
         self.special = special
 
     def encode(self, text: str) -> list[int]:
-        if any(s in text for s in self.special):
+        if any(s in text for s in self.special) or len(text) >= LONG_GAP and LONG_GAP_FORM.search(text):
             return self.exact.encode(text, add_special_tokens=False).ids
         return self.fast.encode_ordinary(text)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE, end_id: int = END_ID,
-                 keep_ids: bool = True) -> DataFrame:
+                 keep_ids: bool = True, short_first: bool = False) -> DataFrame:
     """Each ``(doc_id, text)`` as pieces of at most ``sequence`` tokens: ``doc_id, start,
     length, ids_crc32, doc_tokens`` and, with ``keep_ids``, ``ids``.
 
-    Every document ends with ``end_id``; a null or empty text has only that one."""
+    Every document ends with ``end_id``; a null or empty text has only that one.  The piece
+    shorter than ``sequence`` is the last one or, with ``short_first``, the first."""
     definition = Path(tokenizer_path).read_text(encoding="utf-8")
     names = ["doc_id", "start", "length", "ids_crc32", "doc_tokens"]
 
@@ -79,8 +86,10 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, sequence: int = SEQUENCE,
                 part, rows, kept = batch.slice(first, 256), [], []
                 for doc_id, text in zip(part.column(0).to_pylist(), part.column(1).to_pylist(), strict=True):
                     ids = np.array([*tokenizer.encode(text or ""), end_id], dtype="<u4")
-                    for start in range(0, len(ids), sequence):
-                        piece = ids[start:start + sequence]
+                    early = -len(ids) % sequence if short_first else 0  # how far the first piece is cut short
+                    for cut in range(-early, len(ids), sequence):
+                        start = max(cut, 0)
+                        piece = ids[start:cut + sequence]
                         rows.append((doc_id, start, len(piece), zlib.crc32(piece.tobytes()), len(ids)))
                         if keep_ids:
                             kept.append(piece.astype(np.int32))
