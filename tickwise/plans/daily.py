@@ -15,7 +15,7 @@ from tickwise.operators import features as feat
 from tickwise.operators import indicators as ind
 from tickwise.functions.columns import whole_series
 from tickwise.operators import risk, signals, views
-from tickwise.session import use_utc
+from tickwise.session import output_dir, use_utc
 from tickwise.sources import bars as clean
 from tickwise.sources import tables
 
@@ -203,9 +203,11 @@ def rolling_volatility(spark: SparkSession, root: str) -> DataFrame:
     return _per_bar(df, "volatility_5", "volatility_20")
 
 
-def feature_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The 29-feature training matrix labelled with the same bar's close."""
-    return feat.feature_matrix(daily_features(spark, root))
+def feature_matrix(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The 29-feature training matrix labelled with the same bar's close, written as a table."""
+    place = f"{out or output_dir(spark, 'feature-matrix')}/matrix"
+    feat.feature_matrix(daily_features(spark, root)).write.parquet(place)
+    return spark.read.parquet(place)
 
 
 def history_gates(spark: SparkSession, root: str) -> DataFrame:

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tickwise.operators import forecast as fc
 from tickwise.operators import indicators as ind
 from tickwise.operators import models as m
-from tickwise.plans.daily import daily_bar_frame
-from tickwise.plans.models import persisted_matrix, split_matrix
+from tickwise.plans.daily import daily_bar_frame, feature_matrix
+from tickwise.plans.models import split_matrix
 
 SEED = 42
 
@@ -26,7 +26,7 @@ def _last_bar_ts(spark: SparkSession, root: str) -> DataFrame:
 
 def horizon_features(spark: SparkSession, root: str) -> DataFrame:
     """Five future feature rows per symbol with Gaussian noise (sigma 0.01) after step 1."""
-    return fc.horizon_features(persisted_matrix(spark, root), _last_bar_ts(spark, root),
+    return fc.horizon_features(feature_matrix(spark, root), _last_bar_ts(spark, root),
                                days=5, sigma=fc.ENSEMBLE_SIGMA, seed=SEED)
 
 

@@ -2,33 +2,31 @@
 pooled tree models, hold-out metrics, ensemble weights and predictions, and
 bootstrap summaries.
 
-The matrix is persisted once per job because every fit reads it repeatedly;
-models, coefficients and weights are saved under the job's output folder.
+The matrix is stored once per job because every fit reads it repeatedly.  Coefficients and
+weights are saved under the job's output folder, tree models in the model store, where any
+job that learns from the same rows finds them again.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickwise.operators import features as feat
 from tickwise.operators import models as m
 from tickwise.plans.daily import daily_features
-from tickwise.session import output_dir
+from tickwise.session import model_dir, output_dir
+from tickwise.sources.model_store import pooled_models
 
 SEED = 42
 TREES = 100
 
 
-def persisted_matrix(spark: SparkSession, root: str) -> DataFrame:
-    """The labelled feature matrix, persisted for the model fits."""
-    return feat.feature_matrix(daily_features(spark, root)).persist(StorageLevel.MEMORY_AND_DISK)
-
-
 def split_matrix(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
-    return m.train_test_split(persisted_matrix(spark, root), seed=seed).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    """The stored feature matrix, split into training and hold-out rows."""
+    place = output_dir(spark, "split-matrix")
+    m.train_test_split(feat.feature_matrix(daily_features(spark, root)), seed=seed).write.parquet(place)
+    return spark.read.parquet(place)
 
 
 def train_test_split(spark: SparkSession, root: str) -> DataFrame:
@@ -52,31 +50,26 @@ def linear_regression_fit(spark: SparkSession, root: str, out: str | None = None
     return _linear_test_predictions(split_matrix(spark, root), f"{out}/coefficients")
 
 
-def _tree_test_predictions(name: str, split: DataFrame, model_path: str | None = None,
-                           trees: int = TREES) -> DataFrame:
-    model = m.fit_tree(name, split.filter(F.col("split") == "train"), seed=SEED, trees=trees)
-    if model_path:
-        model.write().overwrite().save(model_path)
+def _tree_test_predictions(name: str, spark: SparkSession, root: str, store: str | None, trees: int) -> DataFrame:
+    split = split_matrix(spark, root)
+    model = pooled_models({name: (name, split.filter(F.col("split") == "train"))}, store or model_dir(spark), trees, SEED)[name]
     scored = m.tree_predict(model, split.filter(F.col("split") == "test"))
     return scored.select("symbol", "ts", "label", "prediction")
 
 
-def random_forest_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def random_forest_model(spark: SparkSession, root: str, store: str | None = None, trees: int = TREES) -> DataFrame:
     """100-tree random forest pooled over symbols, scored on hold-out rows."""
-    out = out or output_dir(spark, "random-forest")
-    return _tree_test_predictions("random_forest", split_matrix(spark, root), f"{out}/model")
+    return _tree_test_predictions("random_forest", spark, root, store, trees)
 
 
-def gradient_boosting_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def gradient_boosting_model(spark: SparkSession, root: str, store: str | None = None, trees: int = TREES) -> DataFrame:
     """Boosted trees (100 rounds, depth 3, rate 0.1) pooled over symbols."""
-    out = out or output_dir(spark, "gradient-boosting")
-    return _tree_test_predictions("gradient_boosting", split_matrix(spark, root), f"{out}/model")
+    return _tree_test_predictions("gradient_boosting", spark, root, store, trees)
 
 
-def deep_boosting_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def deep_boosting_model(spark: SparkSession, root: str, store: str | None = None, trees: int = TREES) -> DataFrame:
     """Boosted trees (100 rounds, depth 6, rate 0.3) pooled over symbols."""
-    out = out or output_dir(spark, "deep-boosting")
-    return _tree_test_predictions("deep_boosting", split_matrix(spark, root), f"{out}/model")
+    return _tree_test_predictions("deep_boosting", spark, root, store, trees)
 
 
 def regression_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -92,33 +85,28 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
-def all_test_predictions(split: DataFrame, out: str | None = None, fitted: dict | None = None) -> DataFrame:
-    """Hold-out predictions of the four models, tagged by model name.
-
-    ``fitted`` may hold the three tree models already fitted on the train rows.
-    """
-    train = split.filter(F.col("split") == "train")
+def all_test_predictions(split: DataFrame, fitted: dict, out: str) -> DataFrame:
+    """Hold-out predictions of the four models, tagged by model name; ``fitted`` holds the three
+    tree models, fitted on the train rows."""
     test = split.filter(F.col("split") == "test")
-    models_ = fitted or m.fit_trees({name: (name, train) for name in m.MODEL_NAMES[1:]},
-                                    seed=SEED, trees=TREES)
-    parts = [_linear_test_predictions(split, f"{out}/linear_regression" if out else None)
-             .withColumn("model", F.lit("linear_regression"))]
-    for name in m.MODEL_NAMES[1:]:
-        if out:
-            models_[name].write().overwrite().save(f"{out}/{name}")
-        parts.append(m.tree_predict(models_[name], test).select("symbol", "ts", "label", "prediction")
-                     .withColumn("model", F.lit(name)))
+    parts = [_linear_test_predictions(split, f"{out}/linear_regression").withColumn("model", F.lit("linear_regression"))]
+    parts += [m.tree_predict(model, test).select("symbol", "ts", "label", "prediction").withColumn("model", F.lit(name))
+              for name, model in fitted.items()]
     return _union(parts)
 
 
-def ensemble_weights(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ensemble_weights(spark: SparkSession, root: str, out: str | None = None, store: str | None = None,
+                     trees: int = TREES) -> DataFrame:
     """Per-symbol inverse-MSE weights of the four models on hold-out rows."""
     out = out or output_dir(spark, "ensemble-weights")
     split = split_matrix(spark, root)
-    return m.ensemble_weights(all_test_predictions(split, out)).select("symbol", "model", "mse", "weight")
+    train = split.filter(F.col("split") == "train")
+    fitted = pooled_models({name: (name, train) for name in m.MODEL_NAMES[1:]}, store or model_dir(spark), trees, SEED)
+    return m.ensemble_weights(all_test_predictions(split, fitted, out)).select("symbol", "model", "mse", "weight")
 
 
-def ensemble_predict(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+def ensemble_predict(spark: SparkSession, root: str, out: str | None = None, store: str | None = None,
+                     trees: int = TREES) -> DataFrame:
     """Weighted ensemble of the four models refitted on all matrix rows.
 
     The hold-out fits (for the weights) and the refits on all rows are
@@ -128,14 +116,11 @@ def ensemble_predict(spark: SparkSession, root: str, out: str | None = None) ->
     split = split_matrix(spark, root)
     rows = split.drop("split", "u")
     train = split.filter(F.col("split") == "train")
-    jobs = {}
-    for name in m.MODEL_NAMES[1:]:
-        jobs[("holdout", name)] = (name, train)
-        jobs[("refit", name)] = (name, rows)
-    fitted = m.fit_trees(jobs, seed=SEED, trees=TREES)
-
-    holdout = {name: fitted[("holdout", name)] for name in m.MODEL_NAMES[1:]}
-    weights = m.ensemble_weights(all_test_predictions(split, f"{out}/holdout", holdout))
+    jobs = {(fit, name): (name, part) for name in m.MODEL_NAMES[1:] for fit, part in (("holdout", train), ("refit", rows))}
+    fitted = pooled_models(jobs, store or model_dir(spark), trees, SEED)
+
+    holdout = {name: fitted["holdout", name] for name in m.MODEL_NAMES[1:]}
+    weights = m.ensemble_weights(all_test_predictions(split, holdout, f"{out}/holdout"))
     weights.write.mode("overwrite").parquet(f"{out}/weights")
     weights = spark.read.parquet(f"{out}/weights")
 
@@ -144,11 +129,8 @@ def ensemble_predict(spark: SparkSession, root: str, out: str | None = None) ->
     coefficients = spark.read.parquet(f"{out}/refit/linear_regression")
     preds = [m.linear_predict(rows, coefficients).select("symbol", "ts", "label", "prediction")
              .withColumn("model", F.lit("linear_regression"))]
-    for name in m.MODEL_NAMES[1:]:
-        model = fitted[("refit", name)]
-        model.write().overwrite().save(f"{out}/refit/{name}")
-        preds.append(m.tree_predict(model, rows).select("symbol", "ts", "label", "prediction")
-                     .withColumn("model", F.lit(name)))
+    preds += [m.tree_predict(fitted["refit", name], rows).select("symbol", "ts", "label", "prediction")
+              .withColumn("model", F.lit(name)) for name in m.MODEL_NAMES[1:]]
     return m.ensemble_predict(_union(preds), weights).select("symbol", "ts", "label", "prediction")
 
 

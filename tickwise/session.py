@@ -57,7 +57,15 @@ def shared_dir(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def _output_root(spark: SparkSession) -> str:
+    return (spark.conf.get(OUTPUT_CONF, None) or f"{shared_dir(spark)}/tickwise-tables").rstrip("/")
+
+
 def output_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of a job's tables, under the configured output root."""
-    root = spark.conf.get(OUTPUT_CONF, None) or f"{shared_dir(spark)}/tickwise-tables"
-    return f"{root.rstrip('/')}/{job}-{uuid.uuid4().hex[:12]}"
+    return f"{_output_root(spark)}/{job}-{uuid.uuid4().hex[:12]}"
+
+
+def model_dir(spark: SparkSession) -> str:
+    """The folder of fitted models, which jobs share."""
+    return f"{_output_root(spark)}/fitted-models"
