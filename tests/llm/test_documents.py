@@ -119,9 +119,10 @@ def test_pieces_equal_the_library(docs):
     path = os.path.join(os.environ["TOKENIZER_DIR"], pieces.MODEL_FILE)
     library = SentencePieceProcessor(model_file=path)
     table = pieces.WordTable(open(path, "rb").read())
-    for text in ["", " ", "  a  b\t\nc ", "▁x ▁▁ y ", "é️🤖 日本語", "<s> </s>", *list(texts_of(docs).values())[:20]]:
-        ids = library.encode(text)
-        assert table.encode(text) == (ids, library.decode(ids))
+    texts = ["", " ", "  a  b\t\nc ", "▁x ▁▁ y ", "é️🤖 日本語", "<s> </s>", "\0a\x7f", "ﬁ ½", *texts_of(docs).values()]
+    ids, decoded = table.encode(texts)
+    assert ids.to_pylist() == library.encode(texts)
+    assert decoded.to_pylist() == library.decode(library.encode(texts))
 
 
 def test_packing_keeps_every_token(docs):
@@ -165,6 +166,41 @@ def test_personal_data_places_and_redaction(spark):
     assert clean[1].startswith("é <EMAIL>, ") and "<IP>" in clean[1] and clean[2] is None and clean[4] == "1" * 5000
 
 
+def test_many_addresses_in_one_text(spark):
+    # Made-up addresses; the work must not grow with their square.
+    for mark in (" ", "\n"):
+        text = mark.join(f"10.{i % 250}.{i // 250 % 250}.{i % 7}" for i in range(20_000))
+        docs = spark.createDataFrame([(text, "clash")], "text string, parts string")
+        assert personal_data.redact(docs, personal_data.Judge([], {})).first() == (mark.join(["<IP>"] * 20_000), "clash")
+
+
+def test_base_spans_equal_plain_search(spark):
+    # Numbers and addresses are made up.
+    rng = np.random.default_rng(8)
+    bits = ["+", "(", ")", " ", "-", ".", "@", "a", "b.c", "10.0.0.1", "4111 1111 1111 1111", "+1 555 555 0100", "x@y.zz", "255", "256", "é", "\n", "0"]
+    texts = ["".join(rng.choice(bits, 30)) for _ in range(400)]
+    forms = [r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", r"[0-9]([ -]?[0-9])+",
+             r"\+[0-9][ ().0-9-]+[0-9]"]
+
+    def counts(kind, value):
+        digits = re.sub("[^0-9]", "", value)
+        total = sum(int(d) if k % 2 == 0 else sum(divmod(2 * int(d), 10)) for k, d in enumerate(reversed(digits)))
+        return [True, kind != 1 or all(int(p) <= 255 for p in value.split(".")), 14 <= len(digits) <= 19 and total % 10 == 0,
+                10 <= len(digits) <= 15][kind]
+
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for row in personal_data.find_candidates(docs).collect():
+        text = texts[row.doc_id]
+        want = sorted((m.start(), k, m.end()) for k, form in enumerate(forms) for m in re.finditer(form, text) if counts(k, m[0]))
+        assert [tuple(s) for s in row.base] == want, text
+
+
+@pytest.mark.parametrize("number", ["5551234567", "01 23 45 67 89", "030/1234567", "07911 123456", "(030) 123456"])
+def test_phone_forms_are_proposed(spark, number):
+    docs = spark.createDataFrame([(f"tel {number} today",)], "text string")
+    assert number in [p.value for p in personal_data.find_candidates(docs).first().parts if p.kind == personal_data.PHONE]
+
+
 def test_licence_notices():
     text = "Intro.\nLicensed under the\nApache License, version 2.0!\nAll rights reserved. The license is free."
     assert [(n["license"], n["coverage"]) for n in licenses.Scanner(licenses.NOTICES).scan(text)] == [("Apache-2.0", 1.0), ("proprietary", 1.0)]
