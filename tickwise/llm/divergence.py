@@ -17,8 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.letters import letter_runs, summed
-from tickwise.llm.storage import materialize, table
-from tickwise.session import output_dir
+from tickwise.llm.storage import stored, table
 
 LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
@@ -53,13 +52,13 @@ def kept_counts(terms: DataFrame, least_documents: int) -> tuple[DataFrame, Data
     ``terms`` has a ``digest``; names are ``lang, digest, first, last``."""
     key = TERM[:2]
     # Terms that share a digest are counted together here, so none is lost.
-    often = terms.groupBy(*key).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents).select(*key)
-    names = materialize(terms.join(often, key, "left_semi").groupBy(*key).agg(
+    often = stored(terms.groupBy(*key).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents).select(*key))
+    names = stored(terms.join(often, key, "left_semi").groupBy(*key).agg(
         F.min("term").alias("first"), F.max("term").alias("last")))
     alone = terms.join(names.where("first = last").select(*key), key, "left_semi").withColumn("split", F.lit(""))
     shared = terms.join(names.where("first < last").select(*key), key, "left_semi").withColumn("split", F.col("term"))
     columns = [*SOURCE, "digest", "split", "n", "docs"]
-    counts = materialize(alone.select(*columns).unionByName(shared.select(*columns)).groupBy(*columns[:4]).agg(
+    counts = stored(alone.select(*columns).unionByName(shared.select(*columns)).groupBy(*columns[:4]).agg(
         F.sum("n").alias("n"), F.sum("docs").alias("docs")))
     kept = counts.groupBy(*TERM).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
     return counts.drop("docs").join(kept.select(*TERM), TERM, "left_semi"), names
@@ -120,17 +119,16 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     empty table gives no rows, a language with one source no pairs.  A very long text is read
     whole."""
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in (*SOURCE, "text")])
-    place = output_dir(docs.sparkSession, "term-counts")
-    count_terms(docs).withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits)).write.parquet(place)
-    counts, names = kept_counts(docs.sparkSession.read.parquet(place), least_documents)
+    terms = stored(count_terms(docs)).withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits))
+    counts, names = kept_counts(terms, least_documents)
 
     totals = counts.groupBy(*TERM).agg(F.sum("n").alias("total"))
     langs = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
-    sources = materialize(
+    sources = stored(
         docs.select(*SOURCE).distinct()
         .join(counts.groupBy(*SOURCE).agg(F.sum("n").alias("source_total")), SOURCE, "left").join(langs, "lang", "left")
         .fillna(0, ["terms"]).withColumn("base", share(F.lit(0), F.col("source_total"), F.col("terms"))))
-    shares = materialize(
+    shares = stored(
         counts.join(totals, TERM).join(sources.drop("base"), SOURCE)
         .withColumns({"p": share(F.col("n"), F.col("source_total"), F.col("terms")),
                       "q": share(F.col("total"), F.col("lang_total"), F.col("terms"))}))

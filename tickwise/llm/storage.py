@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickwise.session import shared_dir
+from tickwise.session import output_dir, shared_dir
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -13,5 +13,12 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as a table whose size Spark knows when it plans joins."""
+    place = output_dir(df.sparkSession, "corpus")
+    df.write.parquet(place)
+    return df.sparkSession.read.parquet(place)
+
+
 def table(spark, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
