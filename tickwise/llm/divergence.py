@@ -1,9 +1,9 @@
 """How the sources of a corpus differ in the words they use.
 
-Every task sums the terms of its documents and stores them with a 64-bit digest.  From then
-on only digests are shuffled, not terms.  The first and the last term of each kept digest
-show whether terms share it; such terms are counted apart by their text.  The text is
-joined back for the terms that are reported.
+Every task sums the terms of its documents and stores them.  From then on only digests of
+fixed width are shuffled, not terms.  Terms are counted by one digest; the least and the
+greatest second digest among them show whether terms share the first, and such terms are
+counted apart.  The text is joined back for the terms that are reported.
 """
 
 from __future__ import annotations
@@ -23,8 +23,8 @@ LEAST_DOCUMENTS = 30
 TOP_TERMS = 50
 SCALE = 1_000_000_000
 PRIOR = 5
-CELL_VALUES = 500_000  # shares that are compared in one group
-TERM = ["lang", "digest", "split"]  # ``split`` is the term itself where terms share a digest, else empty
+CELL_VALUES = 50_000  # shares that are compared in one group
+TERM = ["lang", "digest", "split"]  # ``split`` is the second digest where terms share the first, else 0
 SOURCE = ["lang", "source"]
 
 
@@ -46,22 +46,33 @@ def count_terms(docs: DataFrame) -> DataFrame:
     return docs.select(*SOURCE, "text").mapInArrow(run, "lang string, source string, term string, n bigint, docs bigint")
 
 
-def kept_counts(terms: DataFrame, least_documents: int) -> tuple[DataFrame, DataFrame]:
-    """The counts ``n`` of the terms kept in each language, per source, and their names.
+def kept_counts(terms: DataFrame, least_documents: int) -> DataFrame:
+    """The counts ``n`` of the terms kept in each language, per source.
 
-    ``terms`` has a ``digest``; names are ``lang, digest, first, last``."""
+    ``terms`` has the two digests ``digest`` and ``check``."""
     key = TERM[:2]
-    # Terms that share a digest are counted together here, so none is lost.
-    often = stored(terms.groupBy(*key).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents).select(*key))
-    names = stored(terms.join(often, key, "left_semi").groupBy(*key).agg(
-        F.min("term").alias("first"), F.max("term").alias("last")))
-    alone = terms.join(names.where("first = last").select(*key), key, "left_semi").withColumn("split", F.lit(""))
-    shared = terms.join(names.where("first < last").select(*key), key, "left_semi").withColumn("split", F.col("term"))
-    columns = [*SOURCE, "digest", "split", "n", "docs"]
-    counts = stored(alone.select(*columns).unionByName(shared.select(*columns)).groupBy(*columns[:4]).agg(
-        F.sum("n").alias("n"), F.sum("docs").alias("docs")))
-    kept = counts.groupBy(*TERM).agg(F.sum("docs").alias("docs")).where(F.col("docs") >= least_documents)
-    return counts.drop("docs").join(kept.select(*TERM), TERM, "left_semi"), names
+
+    def often(rows: DataFrame, by: list[str]) -> DataFrame:
+        return rows.withColumn("_docs", F.sum("docs").over(Window.partitionBy(*by))).where(F.col("_docs") >= least_documents).drop("_docs", "docs")
+
+    # One shuffle by term serves the sums per source and those over all sources.
+    sums = (terms.select(*SOURCE, "digest", "check", "n", "docs").repartition(*key).groupBy(*SOURCE, "digest")
+            .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"), F.min("check").alias("least"), F.max("check").alias("most")))
+    every = Window.partitionBy(*key)
+    found = stored(often(sums, key).withColumn("shared", F.min("least").over(every) < F.max("most").over(every)).drop("least", "most"))
+    shared = stored(found.where("shared").select(*key).distinct())
+    apart = (terms.join(shared, key, "left_semi").groupBy(*SOURCE, "digest", F.col("check").alias("split"))
+             .agg(F.sum("n").alias("n"), F.sum("docs").alias("docs")))
+    alone = found.where("not shared").select(*SOURCE, "digest", F.lit(0).cast("bigint").alias("split"), "n")
+    return stored(alone.unionByName(often(apart, TERM)))
+
+
+def named(rows: DataFrame, terms: DataFrame) -> DataFrame:
+    """``rows`` with the text of their terms as ``item``."""
+    wanted = stored(rows.select(*TERM).distinct())
+    fits = (F.col("split") == 0) | (F.col("split") == F.col("check"))
+    names = terms.join(wanted, TERM[:2]).where(fits).groupBy(*TERM).agg(F.min("term").alias("item"))
+    return rows.join(names, TERM)
 
 
 def share(n: Column, total: Column, terms: Column) -> Column:
@@ -99,7 +110,7 @@ def source_distances(shares: DataFrame, sources: DataFrame) -> DataFrame:
     terms = counted.select("lang", "cell", "digest", "split").distinct().groupBy("lang", "cell").agg(F.count(F.lit(1)).alias("terms"))
     everywhere = sources.join(size, "lang").select(
         *SOURCE, F.explode(F.sequence(F.lit(0), F.col("cells") - 1)).alias("cell"), F.lit(None).cast("bigint").alias("digest"),
-        F.lit(None).cast("string").alias("split"), F.coalesce("base", F.lit(0)).alias("p"))
+        F.lit(None).cast("bigint").alias("split"), F.coalesce("base", F.lit(0)).alias("p"))
     rows = counted.unionByName(everywhere).join(terms, ["lang", "cell"], "left").fillna(0, ["terms"])
     parts = rows.groupBy("lang", "cell").applyInPandas(_distances, "lang string, source string, item string, value bigint")
     return parts.groupBy(*SOURCE, "item").agg(F.sum("value").alias("value"))
@@ -119,8 +130,9 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     empty table gives no rows, a language with one source no pairs.  A very long text is read
     whole."""
     docs = docs.select(*[F.coalesce(c, F.lit("")).alias(c) for c in (*SOURCE, "text")])
-    terms = stored(count_terms(docs)).withColumn("digest", F.shiftright(F.xxhash64("term"), 64 - digest_bits))
-    counts, names = kept_counts(terms, least_documents)
+    found = stored(count_terms(docs)).withColumns({
+        "digest": F.shiftright(F.xxhash64("term"), 64 - digest_bits), "check": F.xxhash64(F.lit(1), "term")})
+    counts = kept_counts(found, least_documents)
 
     totals = counts.groupBy(*TERM).agg(F.sum("n").alias("total"))
     langs = totals.groupBy("lang").agg(F.sum("total").alias("lang_total"), F.count(F.lit(1)).alias("terms"))
@@ -140,9 +152,9 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     first = Window.partitionBy(*SOURCE).orderBy(F.desc("value"))
     best = (shares.where("p > q").select(*SOURCE, "digest", "split", (F.col("p") - F.col("q")).alias("value"))
             .withColumn("rank", F.rank().over(first)).where(F.col("rank") <= top_terms))
-    named = best.join(names, TERM[:2]).withColumn("item", F.when(F.col("split") == "", F.col("first")).otherwise(F.col("split")))
-    terms = named.select(*SOURCE, F.lit("term").alias("part"), "item", "value",
-                         F.row_number().over(first.orderBy(F.desc("value"), "item")).alias("rank"))
+    terms = named(stored(best), found).select(
+        *SOURCE, F.lit("term").alias("part"), "item", "value",
+        F.row_number().over(first.orderBy(F.desc("value"), "item")).alias("rank"))
     return pairs.unionByName(terms.where(F.col("rank") <= top_terms))
 
 
