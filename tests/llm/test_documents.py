@@ -273,3 +273,15 @@ def test_quality_scores_fall_with_repetition(docs):
     rows = {r.doc_id: r for r in quality.judge(docs, quality.fit_quality(docs, labels)).collect()}
     assert rows[len(rows) - 1].base_failed and rows[0].base_failed and not rows[5].base_failed
     assert rows[5].n_words == 120 and rows[len(rows) - 1].n_repeat_words == 20_000
+
+
+def test_lexicon_finds_every_single_edit():
+    from tickwise.llm.lexicon_match import FuzzyLexicon
+    terms = ["badword", "vilest"]  # stand-ins for insults
+    lexicon = FuzzyLexicon(terms)
+    for term in terms:
+        n = len(term)
+        near = {term[:i] + term[i + 1:] for i in range(n)} | {term[:i] + "x" + term[i:] for i in range(n + 1)}
+        near |= {term[:i] + "x" + term[i + 1:] for i in range(n)} | {term[:i] + term[i + 1] + term[i] + term[i + 2:] for i in range(n - 1)}
+        assert {lexicon.find(word) for word in near} == {(term, 1)} and lexicon.find(term) == (term, 0)
+    assert not any(lexicon.find(word) for word in ["badowrk", "abdwrod", "word", "", "vile", "vsilet"])

@@ -8,8 +8,8 @@ END = ""
 
 
 class FuzzyLexicon:
-    """Looks up words that are at most one edit (insertion, deletion or substitution)
-    away from a term.  Terms of fewer than ``least_fuzzy`` letters match only exactly."""
+    """Looks up words that are at most one edit (insertion, deletion, substitution or two
+    swapped neighbours) away from a term.  Terms of fewer than ``least_fuzzy`` letters match only exactly."""
 
     def __init__(self, terms: Iterable[str], least_fuzzy: int = 5):
         self.terms = set(terms)
@@ -35,20 +35,22 @@ class FuzzyLexicon:
             half = n // 2
             if (n, word[:half]) in self.heads or (n, word[half - n:]) in self.tails:
                 return self._walk(word)
-        return None
+        half = len(word) // 2  # only a swap across the middle changes both halves
+        return self._walk(word) if (len(word), word[:half - 1] + word[half:half + 1]) in self.heads else None
 
     def _walk(self, word: str) -> tuple[str, int] | None:
         """Follow the trie as long as the automaton of ``word`` has a live state.
 
         State bit ``i`` of ``clean`` and ``edited`` says that ``i`` letters of the word
-        are read, without an edit or with one."""
+        are read, without an edit or with one; that of ``swapped``, that letter ``i`` comes after
+        the next one."""
         letters: dict[str, int] = {}
         for i, letter in enumerate(word):
             letters[letter] = letters.get(letter, 0) | 1 << i
         accept = 1 << len(word)
-        stack = [(self.trie, 1, 2)]
+        stack = [(self.trie, 1, 2, 0)]
         while stack:
-            node, clean, edited = stack.pop()
+            node, clean, edited, swapped = stack.pop()
             for letter, child in node.items():
                 if letter == END:
                     if (clean | edited) & accept:
@@ -57,7 +59,8 @@ class FuzzyLexicon:
                 same = letters.get(letter, 0)
                 next_clean = (clean & same) << 1
                 # A letter too many in the term, another letter, or one missing from the term.
-                next_edited = (edited & same) << 1 | clean | clean << 1 | next_clean << 1
-                if next_clean or next_edited:
-                    stack.append((child, next_clean, next_edited))
+                next_edited = (edited & same) << 1 | clean | clean << 1 | next_clean << 1 | (swapped & same) << 2
+                next_swapped = clean & same >> 1
+                if next_clean or next_edited or next_swapped:
+                    stack.append((child, next_clean, next_edited, next_swapped))
         return None
