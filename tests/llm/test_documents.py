@@ -285,3 +285,23 @@ def test_lexicon_finds_every_single_edit():
         near |= {term[:i] + "x" + term[i + 1:] for i in range(n)} | {term[:i] + term[i + 1] + term[i] + term[i + 2:] for i in range(n - 1)}
         assert {lexicon.find(word) for word in near} == {(term, 1)} and lexicon.find(term) == (term, 0)
     assert not any(lexicon.find(word) for word in ["badowrk", "abdwrod", "word", "", "vile", "vsilet"])
+
+
+@pytest.mark.parametrize(("text", "found"), [
+    ("Copyright (c) 2020, Somebody. All rights reserved.\n\nRedistribution and use in source and binary forms, with or without "
+     "modification, are permitted provided that the following conditions are met:", ["BSD"]),
+    ("This software is not licensed under the MIT License.", []),
+    ("It is no longer released under the MIT License. All rights reserved.", ["proprietary"]),
+    ("// SPDX-License-Identifier: MIT\nint x;", ["MIT"]),
+    ("# SPDX-License-Identifier: (Apache-2.0 OR BSD-3-Clause)\nx = 1", ["Apache-2.0", "BSD-3-Clause"]),
+    ("Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\n"
+     "TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION", ["Apache-2.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", ["GPL-3.0"]),
+    ("GNU GENERAL PUBLIC LICENSE\n   Version 2, June 1991\n\n Copyright", ["GPL-2.0"]),
+    ("GNU LESSER GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007\n\n Copyright", ["LGPL-3.0"]),
+    ("This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+     "which is available at the address below", ["EPL-2.0"]),
+])
+def test_headers_denials_and_full_texts(text, found):
+    scanner = licenses.Scanner(licenses.NOTICES + licenses.OPENINGS)
+    assert [n["license"] for n in scanner.scan(f"Some words.\n{text}\nMore words after it.")] == found

@@ -5,6 +5,8 @@ run of anchors in the same order on both sides is kept, and the gaps between the
 aligned in the same way.  The share of the template's words that find a partner is its
 coverage, so reworded, wrapped or partly cut notices are found too.  Words that tell
 licences apart have to be there, and none that belongs to another licence may be added.
+A notice that the text denies does not count, nor does a reservation of all rights in the
+copyright line of a licence.  Lines with an SPDX identifier are read as they stand.
 """
 
 from __future__ import annotations
@@ -49,13 +51,27 @@ NOTICES = (
     *dict.fromkeys(("-".join(["CC-BY", *terms.split(), "#"]), " ".join(
         ["Licensed under a Creative Commons Attribution", *[spelled[t] for t in terms.split()], "License"]))
         for spelled in _CC_SPELLINGS for terms in _CC),
+    ("EPL-#", "This program and the accompanying materials are made available under the terms of the Eclipse Public License"),
+    ("EPL-#", "Licensed under the Eclipse Public License"),
     ("proprietary", "All rights reserved"),
 )
+#: How the full texts of some licences begin.
+OPENINGS = (
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION"),
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+)
 #: Words that make a licence another one where they are added.
 TERMS = frozenset("lesser affero nc nd sa noncommercial commercial sharealike alike noderivatives noderivs derivatives derivs".split())
 #: Words that tell licences apart: a notice without those of its template is not that notice.
-TELLING = TERMS | frozenset("apache mit gnu mozilla bsd isc unlicense unencumbered cc0 cc creative attribution".split())
+TELLING = TERMS | frozenset("apache mit gnu mozilla eclipse bsd isc unlicense unencumbered cc0 cc creative attribution".split())
 LEAST_COVERAGE = 0.85
+DENIALS = frozenset(("not", "never", "no", "neither", "nor"))
+COPYRIGHT_LINE = 80  # characters between a reservation of all rights and the licence that follows it
+_SPDX = re.compile(r"SPDX-License-Identifier:[ \t]*([^\s*/<]+(?:[ \t]+(?:OR|AND|WITH)[ \t]+[^\s*/<]+)*)")
 _WORD = re.compile(r"\w+(?:\.\d+)*")
 _VERSION = re.compile(r"v?(\d+(?:\.\d+)*)")
 
@@ -152,7 +168,8 @@ class Scanner:
                 first, last = pairs[0][0], pairs[-1][0]
                 told = [i for i, j in pairs if template[j] in telling]
                 strange = TERMS.intersection(words[first:last + 2]) - telling
-                if strange or len(told) < sum(w in telling for w in template):
+                denied = telling and DENIALS.intersection(words[max(first - 3, 0):first + 1])
+                if strange or denied or len(told) < sum(w in telling for w in template):
                     continue
                 title, size, total = name, len(pairs), len(template)
                 if "#" in name:
@@ -166,16 +183,23 @@ class Scanner:
                 if size >= LEAST_COVERAGE * total:
                     end = last + 1
                     found.append((-size, matches[first].start(), matches[last].end(), title, size / total))
+        for line in _SPDX.finditer(text):
+            found += [(-len(words), line.start(1) + m.start(), line.start(1) + m.end(), m[0].strip("()"), 1.0)
+                      for m in re.finditer(r"\S+", line[1]) if m[0] not in ("OR", "AND", "WITH")]
         kept: list[tuple] = []
         for item in sorted(found):
             if all(item[2] <= k[1] or item[1] >= k[2] for k in kept):
                 kept.append(item)
-        return [{"license": k[3], "start": k[1], "end": k[2], "coverage": k[4]} for k in sorted(kept, key=lambda k: k[1])]
+        kept.sort(key=lambda k: k[1])
+        own = [k for k, after in zip(kept, [*kept[1:], None], strict=False)
+               if k[3] != "proprietary" or after is None or after[3] == "proprietary" or after[1] - k[2] > COPYRIGHT_LINE]
+        return [{"license": k[3], "start": k[1], "end": k[2], "coverage": k[4]} for k in own]
 
 
-def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES) -> DataFrame:
+def scan_licenses(docs: DataFrame, notices: tuple[tuple[str, str], ...] = NOTICES + OPENINGS) -> DataFrame:
     """``doc_id`` and ``notices array<struct<license, start, end, coverage>>`` for every row;
-    places are code points.  Null and empty texts have none."""
+    places are code points.  Null and empty texts have none, repeated rows are read each time,
+    and an empty table gives no rows.  A very long text is read whole."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scanner = Scanner(notices)
