@@ -27,6 +27,14 @@ def rsi_signal(rsi: str = "rsi") -> Column:
     return F.when(type_.isNotNull(), _signal(type_, "RSI", r, conf))
 
 
+def crossover_signal(h: Column, s: Column, ph: Column, ps: Column) -> Column:
+    """Buy when ``h`` is above ``s`` and was not on the bar before (``ph``, ``ps``); Sell when it
+    is below and was not."""
+    present = h.isNotNull() & s.isNotNull() & ph.isNotNull() & ps.isNotNull()
+    type_ = F.when(present & (h > s) & (ph <= ps), "Buy").when(present & (h < s) & (ph >= ps), "Sell")
+    return F.when(type_.isNotNull(), _signal(type_, "MACD Crossover", h - s, F.lit(0.7)))
+
+
 def macd_signal(by: Sequence[str] = BY, basis: str = "macd_hist") -> Column:
     """Buy when ``basis`` moves above the signal line, Sell when it moves below.
 
@@ -35,11 +43,7 @@ def macd_signal(by: Sequence[str] = BY, basis: str = "macd_hist") -> Column:
     the textbook crossover.
     """
     w = series_window(by)
-    h, s = F.col(basis), F.col("macd_signal")
-    ph, ps = F.lag(basis).over(w), F.lag("macd_signal").over(w)
-    present = h.isNotNull() & s.isNotNull() & ph.isNotNull() & ps.isNotNull()
-    type_ = F.when(present & (h > s) & (ph <= ps), "Buy").when(present & (h < s) & (ph >= ps), "Sell")
-    return F.when(type_.isNotNull(), _signal(type_, "MACD Crossover", h - s, F.lit(0.7)))
+    return crossover_signal(F.col(basis), F.col("macd_signal"), F.lag(basis).over(w), F.lag("macd_signal").over(w))
 
 
 def ma_trend_signal() -> Column:
