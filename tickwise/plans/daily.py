@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import features as feat
 from tickwise.operators import indicators as ind
 from tickwise.functions.columns import whole_series
-from tickwise.operators import risk, signals, views
+from tickwise.operators import return_sketches, risk, signals, views
 from tickwise.session import output_dir, use_utc
 from tickwise.sources import bars as clean
 from tickwise.sources import tables
@@ -273,6 +273,15 @@ def value_at_risk_approx(spark: SparkSession, root: str) -> DataFrame:
     return _var(spark, root, exact=False)
 
 
+def value_at_risk_periods(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """95% VaR of every symbol over each look-back period, from monthly sketches of its returns
+    that are stored under ``out`` and can be merged again for any other period."""
+    path = f"{out or output_dir(spark, 'return-sketches')}/sketches"
+    returns = feat.add_returns(daily_bar_frame(spark, root)).select("symbol", "ts", "returns")
+    return_sketches.store_sketches(spark, returns, path)
+    return return_sketches.period_value_at_risk(spark.read.parquet(path), returns)
+
+
 def price_histogram(spark: SparkSession, root: str) -> DataFrame:
     """Closing prices of each symbol in 50 equal-width bins."""
     return risk.price_histogram(daily_bar_frame(spark, root))
