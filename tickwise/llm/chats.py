@@ -11,20 +11,30 @@ places and hashes run within a block, and what came in earlier blocks is added t
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickwise.llm.storage import materialize, table
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
 PART_CHARS = 10_000_000  # a longer conversation is rendered in several rows
-HASHES = ("hash_a", "hash_b")  # 128 bits together
+HASHES = ("hash_a", "hash_b")  # 128 bits together, as each name starts its hash anew
+
+
+def _unmarked(text: Column) -> Column:
+    """``text`` with its markers broken up, so that it can't open or close a turn."""
+    return F.replace(text, F.lit("<|"), F.lit("< |"))
+
+
+def _digest(text: Column) -> Column:
+    """128 bits that stand for a text, as short as they can be stored."""
+    return F.unhex(F.md5(text))
 
 
 def _placed_turns(said: DataFrame, part_chars: int) -> DataFrame:
     """Every turn once, with its block, its place in the conversation (from 1), the part its
     text goes to, and the hashes of its block's turns up to it."""
-    order = ["talk", F.col("turn").isNull(), "turn", "role", "opening", "row"]
+    order = ["talk", F.col("turn").isNull(), "turn", "role", "content", "row"]
     turns = said.drop("shown").distinct().repartitionByRange(*order).withColumn("block", F.spark_partition_id())
     turns = materialize(turns)
     so_far = Window.partitionBy("talk", "block").orderBy(*order[1:])
@@ -38,27 +48,27 @@ def _placed_turns(said: DataFrame, part_chars: int) -> DataFrame:
         F.floor((F.col("chars") + F.col("chars_before")) / part_chars).alias("part"))
     up_to = Window.partitionBy("talk", "block").orderBy("place").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return materialize(placed.select("talk", "conv_id", "row", "block", "place", "part", *[
-        F.bit_xor(F.xxhash64("content", "place", F.lit(name))).over(up_to).alias(name) for name in HASHES]))
+        F.bit_xor(F.xxhash64(F.lit(name), "content", "place")).over(up_to).alias(name) for name in HASHES]))
 
 
 def render_chats(turns: DataFrame, part_chars: int = PART_CHARS) -> DataFrame:
     """``conv_id, n_turns, copies, text, part`` of each maximal conversation in ``turns (conv_id,
     turn, role, text)``; ``copies`` counts the equal conversations it stands for.
 
-    Turns are ordered by ``turn``, null last, and repeated rows count once.  A null text
+    Turns are ordered by ``turn``, null last (equal ones by role, then by a hash of their text), and repeated rows count once.  A null text
     is an empty turn, a null role is ``unknown``, and each row without ``conv_id`` is a
-    conversation of its own.  Markers inside a text are broken up, so no text can open a turn.
+    conversation of its own.  Markers inside a text or role are broken up, so none can open a turn.
 
     A conversation of more than ``part_chars`` characters has several rows, each of whole
     turns: ``n_turns`` counts those of the row, and ``part`` rises from 0 in their order.
     """
     role, text = F.coalesce("role", F.lit("unknown")), F.coalesce("text", F.lit(""))
-    content = F.sha2(F.concat_ws("\u0000", role, text), 256)
-    row = F.sha2(F.to_json(F.struct("conv_id", "turn", content.alias("content"))), 256)
-    shown = F.concat(F.lit(TURN_START), role, F.lit("\n"), F.replace(text, F.lit("<|"), F.lit("< |")), F.lit(TURN_END + "\n"))
+    content = _digest(F.concat_ws("\u0000", role, text))
+    row = _digest(F.to_json(F.struct("conv_id", "turn", F.hex(content).alias("content"))))
+    shown = F.concat(F.lit(TURN_START), _unmarked(role), F.lit("\n"), _unmarked(text), F.lit(TURN_END + "\n"))
     said = turns.select(
-        "conv_id", "turn", role.alias("role"), F.left(text, F.lit(100)).alias("opening"), content.alias("content"), row.alias("row"),
-        F.when(F.col("conv_id").isNull(), F.concat(F.lit("row "), row)).otherwise(F.concat(F.lit("id "), F.col("conv_id").cast("string"))).alias("talk"),
+        "conv_id", "turn", role.alias("role"), content.alias("content"), row.alias("row"),
+        F.when(F.col("conv_id").isNull(), F.concat(F.lit("row "), F.hex(row))).otherwise(F.concat(F.lit("id "), F.col("conv_id").cast("string"))).alias("talk"),
         F.length(shown).cast("bigint").alias("size"), shown.alias("shown"))
     placed = _placed_turns(said, part_chars)
 

@@ -13,10 +13,12 @@ nine of ten cases if there are 12, in six of ten if there are 20, and hardly eve
 from __future__ import annotations
 
 import hashlib
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,17 +86,17 @@ def with_following(docs: DataFrame) -> DataFrame:
     ids = F.coalesce("doc_id", F.lit(-(1 << 63)))
     parts = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     docs = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), ids.alias("_id"))
-    cuts = docs.agg(F.percentile_approx("_id", [i / parts for i in range(1, parts)], 10 * parts)).first()[0] or []
-    cuts = F.lit(sorted(set(cuts))) if cuts else F.array().cast("array<bigint>")
-    part = F.size(F.filter(cuts, lambda cut: cut < F.col("_id")))
-    firsts = sorted(tuple(r) for r in docs.groupBy(part.alias("part")).agg(F.min("_id")).collect())
-    before = {first: firsts[i - 1][0] for i, (_, first) in enumerate(firsts)}
-    own = docs.withColumn("part", part).withColumn("guest", F.lit(False))
-    if not before:
+    cuts = docs.agg(F.percentile_approx("_id", [i / parts for i in range(1, parts)], 10 * parts)).first()[0] or [0]
+    # The bucketizer finds a row's part by binary search, however many parts there are.
+    bounds = [-math.inf, *sorted({float(cut) for cut in cuts}), math.inf]
+    dealt = Bucketizer(splits=bounds, inputCol="_at", outputCol="part").transform(docs.withColumn("_at", F.col("_id").cast("double")))
+    own = dealt.drop("_at").withColumns({"part": F.col("part").cast("int"), "guest": F.lit(False)})
+    firsts = sorted(tuple(r) for r in own.groupBy("part").agg(F.min("_id")).collect())
+    if not firsts:
         return own
-    target = F.create_map(*[F.lit(x) for pair in before.items() for x in pair])
-    guests = (docs.where(F.col("_id").isin(list(before))).withColumn("part", target[F.col("_id")])
-              .withColumn("guest", F.lit(True)))
+    before = [(first, firsts[i - 1][0]) for i, (_, first) in enumerate(firsts)]  # at most one row for each part
+    targets = docs.sparkSession.createDataFrame(before, "_id bigint, part int")
+    guests = docs.join(F.broadcast(targets), "_id").withColumn("guest", F.lit(True))
     return (own.unionByName(guests).repartition("part")
             .sortWithinPartitions("part", "guest", "_id", F.xxhash64("text")).drop("_id"))
 

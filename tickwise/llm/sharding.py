@@ -2,8 +2,10 @@
 
 Proportional stratified interleaving: the rows of every source are shuffled by a
 seeded hash and ranked, and all rows are then ordered by their fractional rank
-``(rank + 1/2) / rows of the source``.  Any contiguous cut of that order holds every
-source in proportion, up to one row, so the shards are equal cuts of it.
+``(rank + start) / rows of the source``.  Any contiguous cut of that order holds every
+source in proportion, up to one row, so the shards are equal cuts of it.  The start lies
+between 0 and 1 and is drawn once per source, so that many small sources don't all have
+their rows at the same places.
 """
 
 from __future__ import annotations
@@ -22,9 +24,10 @@ def stratified_shards(rows: DataFrame, key: str, stratum: str, shards: int = SHA
 
     Row counts of shards differ by one at most.  ``rows`` should be small rows
     that name the documents.  A null stratum is a stratum of its own, a null key
-    is a key like any other, and repeated rows each get a slot.
+    is a key like any other, and repeated rows each get a slot.  Columns of ``rows`` that
+    are called ``shard`` or ``slot`` are replaced.
     """
-    names = rows.columns
+    names = [c for c in rows.columns if c.lower() not in ("shard", "slot")]
     every = F.xxhash64(F.lit(seed), *[F.col(c) for c in names])
     rows = materialize(rows.select(F.struct(*names).alias("row"), F.xxhash64(F.lit(seed), key).alias("_draw"),
                                    every.alias("_tie"),
@@ -32,7 +35,8 @@ def stratified_shards(rows: DataFrame, key: str, stratum: str, shards: int = SHA
     n = rows.count()
     even = F.col("_draw") / F.lit(2.0 ** 64) + 0.5
     inside = with_rank(rows, ["_stratum"], even, ["_draw", "_tie"], n)
-    placed = (inside.withColumn("_share", (F.col("rank") + 0.5) / F.col("group_rows")).drop("rank", "group_rows")
+    begin = (F.xxhash64(F.lit(seed), "_stratum") / F.lit(2.0 ** 64) + 0.5)
+    placed = (inside.withColumn("_share", (F.col("rank") + begin) / F.col("group_rows")).drop("rank", "group_rows")
               .withColumn("_all", F.lit(0)))
     placed = with_rank(placed, ["_all"], F.col("_share"), ["_share", "_stratum", "_tie"], n)
     shard = F.expr(f"rank * {shards} div group_rows")
