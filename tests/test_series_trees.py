@@ -5,6 +5,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tickwise.operators import features as feat
 from tickwise.operators import trees
@@ -87,3 +88,12 @@ def test_no_test_row_is_learned(spark):
     other = rows.assign(label=rows.label.where(rows.split == "train", 1e6))
     a, b = (trees.holdout_predictions(spark.createDataFrame(r), features=["x"], trees=10).toPandas().sort_values("ts") for r in (rows, other))
     assert len(a) == 20 and np.allclose(a.prediction, b.prediction)
+
+
+def test_short_series_are_spread_over_all_cores(spark):
+    """Fits take long for few bytes, so their tasks must not be joined by size."""
+    rows = spark.range(4000).selectExpr("concat('S', id % 100) symbol", "timestamp_seconds(id) ts", "rand(1) label", "rand(2) x",
+                                        "'gradient_boosting' model", "if(id < 3000, 'train', 'test') split")
+    said = trees.holdout_predictions(rows, features=["x"], trees=1).withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(said) == 1000 and said.groupby("symbol").task.nunique().max() == 1
+    assert said.task.nunique() > 2 * spark.sparkContext.defaultParallelism
