@@ -47,7 +47,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """E-mail and IP addresses, card and phone numbers give way to tags."""
-    judge = personal_data.fit_judge(materialize(personal_data.find_candidates(personal_data.drawn(docs)).drop("text")))
+    judge = personal_data.fit_judge(materialize(personal_data.find_candidates(docs.select("text")).drop("text")))
     clean = personal_data.redact(_rows_with_text(docs), judge)
     length = F.when(F.col("text") == F.col("row.text"), F.col("row.n_chars")).otherwise(F.length("text"))
     return clean.select(F.col("row").withField("text", F.col("text")).withField("n_chars", length.cast("bigint")).alias("row")).select("row.*")

@@ -336,3 +336,13 @@ def test_lexicon_finds_every_single_edit():
 def test_headers_denials_and_full_texts(text, found):
     scanner = licenses.Scanner(licenses.NOTICES + licenses.OPENINGS)
     assert [n["license"] for n in scanner.scan(f"Some words.\n{text}\nMore words after it.")] == found
+
+
+def test_every_run_counts_for_the_judge(spark, monkeypatch):
+    """The runs of all texts reach the fit, with their number as weight (addresses made up for the test)."""
+    seen = []
+    monkeypatch.setattr(personal_data, "materialize", lambda df: seen.append(df.toPandas()) or df)
+    docs = spark.range(30_000).selectExpr("if(id % 3 = 0, concat('host 10.0.0.', id % 256), concat('build 10.0.999.', id % 256)) text")
+    personal_data.fit_judge(personal_data.find_candidates(docs), trees=1, depth=1)
+    lessons = seen[0]
+    assert lessons.weight[lessons.kind == personal_data.IP].sum() == 30_000 and len(lessons) < 100

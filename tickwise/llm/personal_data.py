@@ -47,8 +47,6 @@ FEATURES = ("kind", "digits", "characters", "plus", "brackets", "spaces", "dots"
 LETTER = r"[\p{L}_=/-]"
 CONTEXT = 24
 BLOCK = 256  # matches that are handled together
-SAMPLE_ROWS = 20_000
-SAMPLE_TEXTS = 50_000
 PRECISION = 0.98
 
 
@@ -248,30 +246,29 @@ def _lessons(part: Column) -> Column:
     return F.when(phone & strict, F.array(own, *made)).otherwise(F.array(own))
 
 
-def drawn(docs: DataFrame, texts: int = SAMPLE_TEXTS) -> DataFrame:
-    """About ``texts`` texts to fit on, drawn by a hash; all of them if there are no more."""
-    one_in = max(1, docs.count() // texts)
-    return docs.where(F.pmod(F.xxhash64("text"), F.lit(one_in)) == 0).select("text")
-
-
-def fit_judge(candidates: DataFrame, sample_rows: int = SAMPLE_ROWS, trees: int = 10, depth: int = 4) -> Judge:
-    """Fit on at most ``sample_rows`` runs with a single candidate, drawn by a hash; a third
-    of them sets the thresholds, at ``PRECISION`` or better."""
-    part = F.col("lesson.part")
-    drawn = (candidates.select(F.explode(F.filter("parts", lambda p: p["whole"])).alias("part")).withColumn("draw", F.xxhash64("part"))
-             .orderBy("draw").limit(sample_rows).coalesce(1))
-    lessons = drawn.select("draw", F.explode(_lessons(F.col("part"))).alias("lesson")).where("lesson.label is not null")
-    sample = materialize(lessons.select(*[c.alias(n) for n, c in features(part).items()], "lesson.label",
-                                        (F.pmod("draw", F.lit(3)) == 0).alias("calibrate")))
-    if sample.where("not calibrate").agg(F.count_distinct("label")).first()[0] < 2:
+def fit_judge(candidates: DataFrame, trees: int = 10, depth: int = 4) -> Judge:
+    """Fit on all runs with a single candidate; a third of them, chosen by a hash, sets the
+    thresholds, at ``PRECISION`` or better.  Lessons with equal features are one row with a
+    weight, and features take few values, so the table to fit on stays small."""
+    runs = candidates.select(F.explode(F.filter("parts", lambda p: p["whole"])).alias("part"))
+    lessons = runs.select((F.pmod(F.xxhash64("part"), F.lit(3)) == 0).alias("calibrate"), F.explode(_lessons(F.col("part"))).alias("lesson"))
+    key = [*FEATURES, "label", "calibrate"]
+    told = (lessons.where("lesson.label is not null")
+            .select(*[c.alias(n) for n, c in features(F.col("lesson.part")).items()], "lesson.label", "calibrate")
+            .groupBy(*key).agg(F.count(F.lit(1)).cast("double").alias("weight")))
+    told = materialize(told.coalesce(1).sortWithinPartitions(*key))
+    if told.where("not calibrate").agg(F.count_distinct("label")).first()[0] < 2:
         return Judge([], {})
-    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(sample.where("not calibrate"))
-    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7).fit(vectors)
+    vectors = VectorAssembler(inputCols=list(FEATURES), outputCol="features").transform(told.where("not calibrate"))
+    model = GBTClassifier(maxIter=trees, maxDepth=depth, seed=7, weightCol="weight").fit(vectors)
     judge = Judge(read_trees(model.toDebugString), {})
-    scored = sample.where("calibrate").withColumn("score", judge.score({n: F.col(n) for n in FEATURES}))
+    scored = told.where("calibrate").withColumn("score", judge.score({n: F.col(n) for n in FEATURES}))
     steps = [i / 20 for i in range(10, 20)]
-    rates = scored.groupBy(F.col("kind").cast("int").alias("kind")).agg(
-        *[F.avg(F.when(F.col("score") >= s, F.col("label"))).alias(str(i)) for i, s in enumerate(steps)])
+
+    def precision(least: float) -> Column:
+        return F.try_divide(*[F.sum(F.when(F.col("score") >= least, x)) for x in (F.col("label") * F.col("weight"), F.col("weight"))])
+
+    rates = scored.groupBy(F.col("kind").cast("int").alias("kind")).agg(*[precision(s).alias(str(i)) for i, s in enumerate(steps)])
     for row in rates.collect():  # one row for each kind
         good = [s for i, s in enumerate(steps) if row[str(i)] is not None and row[str(i)] >= PRECISION]
         if good:
