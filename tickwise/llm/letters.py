@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 BLOCK_BYTES = 8 << 20
-MERGE_ROWS = 1_000_000
+MERGE_ROWS = 400_000
 
 _ASCII = np.zeros(256, dtype=bool)
 _ASCII[65:91] = _ASCII[97:123] = True
