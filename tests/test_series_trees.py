@@ -53,6 +53,19 @@ def test_models_learn_and_stay_in_range(model):
     assert np.allclose(still, 7)
 
 
+@pytest.mark.parametrize("model", trees.SETTINGS)
+def test_growth_in_small_pieces_changes_nothing(model, monkeypatch):
+    """Values are worked on a few features at a time, and each series is sorted only once."""
+    rng = np.random.default_rng(3)
+    x, y, found, sorts, sort = rng.normal(size=(150, 6)).round(1), rng.normal(size=150), [], [], trees.sort_rows
+    monkeypatch.setattr(trees, "sort_rows", lambda *a: sorts.append(1) or sort(*a))
+    for values in (1, 4000, 10**9):
+        monkeypatch.setattr(trees, "CLOSE_BY", values)
+        found.append(trees.fit(x, y, trees.SETTINGS[model], 20, 42)[2])
+    assert len(sorts) == 3
+    assert all(np.array_equal(a, b) for other in found[1:] for a, b in zip(found[0], other, strict=True))
+
+
 def test_skill_report_equals_plain_errors(spark, sf0001):
     features = daily_features(spark, sf0001).persist()
     report = skill.skill_report(rows := skill.next_close_rows(features), skill.test_predictions(rows, rounds=5)).toPandas()
