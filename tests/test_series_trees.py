@@ -1,5 +1,6 @@
 """Trees of single series against a plain recursive fit, and the backtest of the forecasters."""
 
+import tracemalloc
 from datetime import datetime, timedelta
 
 import numpy as np
@@ -110,3 +111,15 @@ def test_short_series_are_spread_over_all_cores(spark):
     said = trees.holdout_predictions(rows, features=["x"], trees=1).withColumn("task", F.spark_partition_id()).toPandas()
     assert len(said) == 1000 and said.groupby("symbol").task.nunique().max() == 1
     assert said.task.nunique() > 2 * spark.sparkContext.defaultParallelism
+
+
+def test_many_rows_are_scored_in_little_memory():
+    """Positions in 100 trees of 30,000 rows would alone take 24 MB."""
+    grown = trees.Trees(np.arange(100) * 3, np.zeros(300, int), np.tile([1, 0, 0], 100) * (1 + np.arange(300)), np.tile([0.5, 1.0, 2.0], 100))
+    x = np.linspace(0, 1, 30_000)[:, None]
+    tracemalloc.start()
+    said = trees.predict(10.0, 0.01, grown, x)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert np.allclose(said, np.where(x[:, 0] <= 0.5, 11, 12)) and peak < 10e6
+    assert len(trees.predict(10.0, 0.01, grown, x[:0])) == 0
