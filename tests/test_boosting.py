@@ -1,6 +1,7 @@
 """Pooled boosted trees: the cuts of an exact search, few Spark jobs, and parts that together fit all rows."""
 
 from datetime import datetime, timedelta
+from threading import Barrier
 
 import numpy as np
 import pytest
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from tickwise.operators import boosting, trees
 from tickwise.operators import models as m
 from tickwise.operators.features import FEATURE_COLUMNS
+from tickwise.sources.model_store import pooled_models
 
 
 @pytest.mark.parametrize("settings", [trees.Settings(3, 0.1), trees.Settings(6, 0.3, 1.0)])
@@ -50,3 +52,22 @@ def test_the_number_of_jobs_does_not_follow_that_of_the_trees(spark, tmp_path, l
     said = m.tree_predict(type(model).load(f"{tmp_path}/model"), rows)
     error = said.agg(F.count("*").alias("n"), (F.avg((F.col("label") - F.col("prediction")) ** 2) / F.var_pop("label")).alias("share")).first()
     assert error["n"] == 2000 and error["share"] < 0.02
+
+
+def test_models_fitted_side_by_side_are_all_recorded(spark, tmp_path, monkeypatch):
+    """Fits that end at the same time do not disturb each other's entries."""
+    together = Barrier(8, timeout=60)
+
+    class Saved:
+        def write(self):
+            return self
+
+        def save(self, path):
+            together.wait()
+
+    monkeypatch.setattr(m, "fit_tree", lambda *a: Saved())
+    rows = spark.range(60).select(F.timestamp_seconds("id").alias("ts"), F.col("id").cast("double").alias("label"),
+                                  *[F.col("id").cast("double").alias(c) for c in FEATURE_COLUMNS])
+    for turn in range(2):
+        pooled_models({i: (f"{turn}-{i}", rows) for i in range(8)}, str(tmp_path), 5)
+    assert spark.read.parquet(f"{tmp_path}/pooled").distinct().count() == 16
