@@ -67,6 +67,24 @@ def test_growth_in_small_pieces_changes_nothing(model, monkeypatch):
     assert all(np.array_equal(a, b) for other in found[1:] for a, b in zip(found[0], other, strict=True))
 
 
+def test_boosted_trees_take_turns_in_the_same_memory(monkeypatch):
+    """Fresh pages for each of 100 small trees cost more than some of their sums."""
+    rng, spaces, space = np.random.default_rng(5), [], trees.working_space
+    monkeypatch.setattr(trees, "working_space", lambda n: spaces.append(n) or space(n))
+    x, y = rng.normal(size=(90, 4)), rng.normal(size=90)
+    trees.fit(x, y, trees.SETTINGS["deep_boosting"], 20, 42)
+    assert spaces == [x.size]
+
+
+def test_cuts_between_equal_values_are_passed_over():
+    """Labels jump within runs of equal values, where the best cuts would be."""
+    x = np.stack([np.arange(60) // 20, np.arange(60) // 15, np.arange(60) % 2], axis=1).astype(float)
+    y, w = np.where(np.arange(60) % 20 < 11, 0.0, 5.0) + np.arange(60) // 30, np.ones((1, 60), dtype=int)
+    ranks = np.argsort(np.argsort(x, axis=0, kind="stable"), axis=0).T
+    for depth in (1, 2, 4):
+        assert np.allclose(trees.answers(trees.grow(x, ranks, y, w, depth, 0.0), x)[0], plain_tree(x, y, w[0], depth, 0.0))
+
+
 def test_skill_report_equals_plain_errors(spark, sf0001):
     features = daily_features(spark, sf0001).persist()
     report = skill.skill_report(rows := skill.next_close_rows(features), skill.test_predictions(rows, rounds=5)).toPandas()
