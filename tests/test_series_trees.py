@@ -76,6 +76,18 @@ def test_boosted_trees_take_turns_in_the_same_memory(monkeypatch):
     assert spaces == [x.size]
 
 
+@pytest.mark.parametrize("model", trees.SETTINGS)
+def test_features_of_equal_order_are_searched_once(model, monkeypatch):
+    rng, widths, grow = np.random.default_rng(6), set(), trees.grow
+    monkeypatch.setattr(trees, "grow", lambda x, *a: widths.add(x.shape[1]) or grow(x, *a))
+    x, y = rng.normal(size=(120, 3)).round(1), rng.normal(size=120)
+    twice = np.column_stack([x[:, 0], np.exp(x[:, 0]), x[:, 1], 2 * x[:, 1] + 1, -x[:, 0], x[:, 2]])
+    base, rate, found = trees.fit(twice, y, trees.SETTINGS[model], 10, 42)
+    assert widths == {4} and set(found.feature[found.child > 0]) <= {0, 2, 4, 5}
+    assert np.allclose(trees.predict(base, rate, found, twice),
+                       trees.predict(*trees.fit(twice[:, [0, 2, 4, 5]], y, trees.SETTINGS[model], 10, 42), twice[:, [0, 2, 4, 5]]))
+
+
 def test_cuts_between_equal_values_are_passed_over():
     """Labels jump within runs of equal values, where the best cuts would be."""
     x = np.stack([np.arange(60) // 20, np.arange(60) // 15, np.arange(60) % 2], axis=1).astype(float)
